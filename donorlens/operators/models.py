@@ -68,11 +68,12 @@ def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation"
                    tol: float = 1e-10) -> Propensity:
     """Unpenalised binary logit with intercept, by maximum likelihood (IRLS).
 
-    ``train`` holds complete rows only.  Each IRLS step is one distributed
-    weighted least-squares pass over the cached rows; with separated data the
-    probabilities follow the likelihood ascent up to ``max_iter`` steps.
+    ``train`` holds complete rows only; rows without a label are left out.
+    Each IRLS step is one distributed weighted least-squares pass over the
+    cached rows; with separated data the probabilities follow the likelihood
+    ascent up to ``max_iter`` steps.
     """
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    data = train.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cols = identified_columns(data, columns, groups)
         rows = _assembled(data, cols).select("features", F.col(label).cast("double").alias("label"))
