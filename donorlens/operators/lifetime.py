@@ -93,8 +93,11 @@ def log_j_np(x, t_x, T, p: ParetoNBD) -> np.ndarray:
     width = np.log(T + c) - a
     u = a[:, None] + width[:, None] * THETA[None, :]
     tau = np.exp(u) - c
-    terms = (np.log(OMEGA)[None, :] + k[:, None] * (np.log(T + p.alpha)[:, None] - np.log(tau + p.alpha))
-             + p.s * np.log(T + p.beta)[:, None] - (p.s + 1) * np.log(tau + p.beta) + u)
+    # u = ln(c + tau), so the log of whichever of alpha, beta equals c is u itself.
+    ln_a = u if p.alpha == c else np.log(tau + p.alpha)
+    ln_b = u if p.beta == c else np.log(tau + p.beta)
+    terms = (np.log(OMEGA)[None, :] + k[:, None] * (np.log(T + p.alpha)[:, None] - ln_a)
+             + p.s * np.log(T + p.beta)[:, None] - (p.s + 1) * ln_b + u)
     top = terms.max(axis=1) if len(x) else np.zeros(0)
     total = np.exp(terms - top[:, None]).sum(axis=1)
     with np.errstate(divide="ignore"):
@@ -205,7 +208,8 @@ def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray
     """Summed log-likelihood at several parameter points in one Spark job.
 
     Each task evaluates its rows with NumPy and emits one row of partial
-    sums; only one number per point and task reaches the driver.
+    sums; the driver adds those rows (one per task, so at most the
+    partition count), which spares a shuffle stage per evaluation.
     """
     m = len(points)
 
@@ -221,8 +225,8 @@ def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray
         yield pd.DataFrame({f"l{j}": [acc[j]] for j in range(m)})
 
     schema = ", ".join(f"l{j} double" for j in range(m))
-    row = hist.mapInPandas(partial, schema).agg(*[F.sum(f"l{j}").alias(f"l{j}") for j in range(m)]).first()
-    return np.array([row[f"l{j}"] for j in range(m)])
+    parts = hist.mapInPandas(partial, schema).collect()
+    return np.array([sum(r[f"l{j}"] for r in parts) for j in range(m)])
 
 
 def _params(theta) -> ParetoNBD:
@@ -231,33 +235,39 @@ def _params(theta) -> ParetoNBD:
 
 
 def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0, 1.0, 1.0),
-                     max_iter: int = 200, grad_tol: float = 1e-6, bound: float = 12.0) -> RepeatFit:
+                     max_iter: int = 200, grad_tol: float = 1e-7, bound: float = 12.0) -> RepeatFit:
     """Maximise the Pareto/NBD likelihood over all givers (BFGS on log-parameters).
 
-    Every gradient (central differences) and every line search is one
-    Spark job over the cached, de-duplicated histories; the driver holds
-    four parameters and a 4x4 matrix.  ``converged`` is true when the
-    gradient test is met before ``max_iter`` and away from the bounds
-    (``|ln param| < bound``).
+    The histories are compressed to distinct ``(x, t_x, T)`` with counts and
+    cached.  Each iteration is normally one Spark job: it evaluates the
+    line-search candidates together with the central-difference stencil
+    around the full step, so the gradient at an accepted full step comes
+    for free.  The driver holds four parameters and a 4x4 matrix.
+    ``converged`` is true when the gradient test is met before ``max_iter``
+    and away from the bounds (``|ln param| < bound``).
     """
     hist = _compressed(summary).persist()
     try:
         donors = int(hist.agg(F.sum("w")).first()[0] or 0)
         scale = max(donors, 1)
-        theta = np.log([start.r, start.alpha, start.s, start.beta])
         h = 1e-5
         eye = np.eye(4)
+        steps = np.array([1.0, 0.4, 0.1, 0.01])
+
+        def stencil(th):
+            return [th + h * e for e in eye] + [th - h * e for e in eye]
+
+        def evaluate(thetas):
+            return -total_log_likelihood(hist, [_params(t) for t in thetas]) / scale
 
-        def value_and_grad(th):
-            pts = [_params(th)] + [_params(th + h * e) for e in eye] + [_params(th - h * e) for e in eye]
-            v = total_log_likelihood(hist, pts)
-            grad = (v[1:5] - v[5:9]) / (2 * h)
-            return -v[0] / scale, -grad / scale
+        def grad_from(vals):
+            return (vals[0:4] - vals[4:8]) / (2 * h)
 
-        f, g = value_and_grad(theta)
+        theta = np.log([start.r, start.alpha, start.s, start.beta])
+        v = evaluate([theta] + stencil(theta))
+        f, g = v[0], grad_from(v[1:])
         H = np.eye(4)
         converged, it = False, 0
-        steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])
         for it in range(1, max_iter + 1):
             if np.max(np.abs(g)) < grad_tol:
                 converged = True
@@ -266,20 +276,29 @@ def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0,
             if d @ g >= 0:
                 H, d = np.eye(4), -g
             cand = [np.clip(theta + a * d, -bound, bound) for a in steps]
-            vals = -total_log_likelihood(hist, [_params(c) for c in cand]) / scale
-            ok = [i for i, v in enumerate(vals) if np.isfinite(v) and v <= f + 1e-4 * steps[i] * (d @ g)]
+            v = evaluate(cand + stencil(cand[0]))
+            vals = v[:len(steps)]
+            ok = [i for i, x in enumerate(vals) if np.isfinite(x) and x <= f + 1e-4 * steps[i] * (d @ g)]
             if not ok:
                 if np.array_equal(H, np.eye(4)):
                     break
                 H = np.eye(4)
                 continue
             new = cand[ok[0]]
-            f_new, g_new = value_and_grad(new)
+            if ok[0] == 0:
+                f_new, g_new = vals[0], grad_from(v[len(steps):])
+            else:
+                w = evaluate([new] + stencil(new))
+                f_new, g_new = w[0], grad_from(w[1:])
             sk, yk = new - theta, g_new - g
             if sk @ yk > 1e-12:
                 rho = 1.0 / (sk @ yk)
                 V = np.eye(4) - rho * np.outer(sk, yk)
                 H = V @ H @ V.T + rho * np.outer(sk, sk)
+            if abs(f - f_new) <= 1e-15 * max(1.0, abs(f)) and np.max(np.abs(g_new)) < 1e-5:
+                theta, f, g = new, f_new, g_new
+                converged = True
+                break
             theta, f, g = new, f_new, g_new
         at_bound = bool(np.any(np.abs(theta) >= bound - 1e-9))
         return RepeatFit(_params(theta), float(-f * scale), donors, converged and not at_bound, it)

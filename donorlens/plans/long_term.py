@@ -104,7 +104,7 @@ def giver_traits(acts: DataFrame, contacts: DataFrame, as_of=AS_OF) -> DataFrame
         (F.col("nb_pa") > 0).cast("double").alias("is_pa"))
 
 
-def boosted_amount_model(traits: DataFrame, seed: int = 7, max_iter: int = 40, max_depth: int = 4):
+def boosted_amount_model(traits: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 4):
     """Gradient-boosted trees of mean gift on the giver traits (fixed seed)."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in AMOUNT_CATEGORIES]
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in AMOUNT_CATEGORIES] + AMOUNT_NUMERIC,
