@@ -53,8 +53,9 @@ def feature_table(targets: DataFrame, contacts: DataFrame, acts: DataFrame, acti
     Only ``campaign_solicitations`` (no solicitation in the window) and
     ``prefix_cat`` (no contact row) may be null.
     """
-    summary = G.contact_gift_summary(acts, as_of)
-    latest = G.latest_payment(acts)
+    gifts = G.distinct_gifts(acts)  # one de-duplicating shuffle shared by both aggregates
+    summary = G.contact_gift_summary(acts, as_of, gifts=gifts)
+    latest = G.latest_payment(acts, gifts=gifts)
     sols = G.solicitation_count(actions, as_of)
     c = one_row_per_contact(contacts).withColumnRenamed("id", "contact_id")
     base = (targets.select("contact_id", "donation", "calibration")

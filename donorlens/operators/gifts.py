@@ -58,7 +58,8 @@ def _years_before(as_of, years: int):
 
 
 def contact_gift_summary(acts: DataFrame, as_of=AS_OF, until=None,
-                         pa_years: int = 1, response_years: int = 5) -> DataFrame:
+                         pa_years: int = 1, response_years: int = 5,
+                         gifts: DataFrame | None = None) -> DataFrame:
     """One row per contact with any gift: every per-contact gift feature at once.
 
     Columns: ``last_act_date``, ``frequency`` (gifts with an amount),
@@ -66,9 +67,11 @@ def contact_gift_summary(acts: DataFrame, as_of=AS_OF, until=None,
     debits in ``[as_of - pa_years, as_of)``), ``campaign_reactions`` and
     ``campaign_mean`` (campaigns answered in ``[as_of - response_years,
     as_of)`` and the unweighted mean of their mean gifts) and
-    ``responded`` (any counted campaign gift).
+    ``responded`` (any counted campaign gift).  ``gifts`` may pass gifts
+    already de-duplicated by ``distinct_gifts`` so that several aggregates
+    share one shuffle.
     """
-    gifts = distinct_gifts(acts, until=until)
+    gifts = gifts if gifts is not None else distinct_gifts(acts, until=until)
     as_of_d = as_date(as_of)
     act_date = F.col("act_date")
     in_pa = ((F.upper("act_type_id") == "PA") & (act_date >= _years_before(as_of, pa_years))
@@ -97,13 +100,14 @@ def contact_gift_summary(acts: DataFrame, as_of=AS_OF, until=None,
     )
 
 
-def latest_payment(acts: DataFrame, until=None) -> DataFrame:
+def latest_payment(acts: DataFrame, until=None, gifts: DataFrame | None = None) -> DataFrame:
     """Payment method of each contact's latest gift, by date and then larger id.
 
     A null method on the latest gift stays null (it is not replaced by an
     older one).  One row per contact with any gift.
     """
-    gifts = distinct_gifts(acts, ["contact_id", "act_date", "payment_method_id"], until=until)
+    if gifts is None:
+        gifts = distinct_gifts(acts, ["contact_id", "act_date", "payment_method_id"], until=until)
     latest = F.max(F.struct("act_date", "id", "payment_method_id"))
     return (gifts.groupBy("contact_id").agg(latest.alias("latest"))
             .select("contact_id", F.col("latest.payment_method_id").alias("payment_method_id")))
@@ -113,6 +117,18 @@ def _targets(targets: DataFrame) -> DataFrame:
     return targets.select("contact_id", "calibration", "donation")
 
 
+def amount_summary(acts: DataFrame, until=None) -> DataFrame:
+    """Latest gift date, gifts with an amount, mean and largest amount per contact.
+
+    Reads only the four columns it needs; one de-duplicating shuffle and one
+    partially aggregated shuffle per contact.
+    """
+    gifts = distinct_gifts(acts, ["contact_id", "amount", "act_date"], until=until)
+    return gifts.groupBy("contact_id").agg(
+        F.max("act_date").alias("last_act_date"), F.count("amount").alias("frequency"),
+        F.avg("amount").alias("avgamount"), F.max("amount").alias("maxamount"))
+
+
 def rfm(targets: DataFrame, acts: DataFrame, as_of=AS_OF, until=None,
         summary: DataFrame | None = None) -> DataFrame:
     """Recency, frequency and mean / largest gift for every target.
@@ -120,7 +136,7 @@ def rfm(targets: DataFrame, acts: DataFrame, as_of=AS_OF, until=None,
     Over all gifts (or those before ``until``).  A target without gifts gets
     0 in all four; one whose gifts lack amounts keeps its recency.
     """
-    s = summary if summary is not None else contact_gift_summary(acts, as_of, until)
+    s = summary if summary is not None else amount_summary(acts, until)
     s = s.select("contact_id", "last_act_date", "frequency", "avgamount", "maxamount")
     joined = _targets(targets).join(s, "contact_id", "left")
     return joined.select(
@@ -184,7 +200,7 @@ def solicitation_count(actions: DataFrame, as_of=AS_OF, years: int = 5, until=No
 
 def amount_features(targets: DataFrame, acts: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Gift-size model inputs: observed campaign gift beside past mean and largest gift."""
-    s = summary if summary is not None else contact_gift_summary(acts)
+    s = summary if summary is not None else amount_summary(acts)
     joined = targets.join(s.select("contact_id", "avgamount", "maxamount"), "contact_id", "left")
     avg_ = F.coalesce("avgamount", F.lit(0.0))
     max_ = F.coalesce("maxamount", F.lit(0.0))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,7 +349,46 @@ def export_decisions(decisions: DataFrame, folder: str) -> str:
 
 
 def campaign_totals(scored: DataFrame) -> DataFrame:
-    """Rows, responders and selected contacts of a scored list."""
+    """Rows scored, rows with a decision and contacts selected in a scored list."""
     return scored.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("solicit") == 1).alias("selected"))
+                      F.count("solicit").alias("decided"),
+                      F.count_if(F.col("solicit") == 1).alias("selected"),
+                      F.sum(F.when(F.col("solicit") == 1, F.col("predict"))).alias("expected_revenue"))
+
+
+def campaign_selection_totals(spark: SparkSession, source: str, as_of=AS_OF,
+                              threshold=THRESHOLD) -> DataFrame:
+    """How many contacts the scoring job selects, and the expected gifts from them."""
+    return campaign_totals(score_campaign(spark, source, as_of, threshold))
+
+
+def accuracy_report(scored: DataFrame, score: str = "prob", label: str = "donation") -> DataFrame:
+    """Exact area under the ROC curve and mean log loss of probabilities.
+
+    Rows without a score or a label are left out.  The AUC is MLlib's exact
+    computation (no binning); the log loss clips probabilities to
+    [1e-15, 1 - 1e-15].
+    """
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(score).alias("p"), F.col(label).cast("double").alias("y")).persist()
+    try:
+        ev = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y",
+                                           metricName="areaUnderROC", numBins=0)
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).first()
+        n, pos = int(stats["n"]), int(stats["pos"] or 0)
+        auc = ev.evaluate(rows) if 0 < pos < n else None
+        pc = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
+        loss = F.avg(-(F.col("y") * F.log(pc) + (1 - F.col("y")) * F.log(1 - pc)))
+        return rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                        F.lit(auc).cast("double").alias("auc"), loss.alias("log_loss"))
+    finally:
+        rows.unpersist()
+
+
+def propensity_holdout_accuracy(spark: SparkSession, source: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    """Held-out quality of the donation model: AUC and log loss, out-of-fold beside in-sample."""
+    design = _design(spark, source, as_of)
+    oof = accuracy_report(_oof(design, k)).select(F.lit("out_of_fold").alias("method"), "*")
+    ins = accuracy_report(_in_sample(design), score="score").select(F.lit("in_sample").alias("method"), "*")
+    return oof.unionByName(ins)
 

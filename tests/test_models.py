@@ -72,3 +72,19 @@ def test_out_of_fold_scores_each_row_once(spark, sf001):
     assert len(ids) == len(set(ids))
     assert {r["fold"] for r in oof} == {1, 2, 3, 4, 5}
     assert all(r["prob"] is None or 0 <= r["prob"] <= 1 for r in oof)
+
+
+def test_accuracy_report_against_pair_count(spark):
+    import random
+    rng = random.Random(5)
+    data = [(i, rng.choice([0.1, 0.2, 0.5, rng.random()]), rng.randint(0, 1)) for i in range(300)]
+    data += [(300, None, 1), (301, 0.3, None)]  # unscored and unlabeled rows are left out
+    df = spark.createDataFrame(data, "contact_id long, prob double, donation int")
+    r = C.accuracy_report(df).first()
+    pos = [p for _, p, y in data[:300] if y == 1]
+    neg = [p for _, p, y in data[:300] if y == 0]
+    pairs = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
+    assert r["rows"] == 300
+    assert r["auc"] == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
+    loss = -sum(y * math.log(p) + (1 - y) * math.log(1 - p) for _, p, y in data[:300]) / 300
+    assert r["log_loss"] == pytest.approx(loss, rel=1e-12)
