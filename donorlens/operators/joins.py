@@ -1,0 +1,39 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.001  # a key is hot above this share of the large side's rows
+
+
+def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = 100_000) -> DataFrame:
+    """Keys holding more than ``share`` of ``big``'s rows (and at least ``min_rows``).
+
+    At most ``1 / share`` keys can pass, so the result is safe to broadcast
+    whatever the size of ``big``.  Counting is a partially aggregated shuffle.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    limit = max(min_rows, int(share * total) + 1)
+    return counts.where(F.col("_rows") >= limit).select(key)
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   share: float = HOT_SHARE, min_rows: int = 100_000) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key``, routing hot keys around the shuffle.
+
+    ``small`` must hold at most one row per key (a dimension such as
+    contacts).  Rows of hot keys join a broadcast of ``small``'s matching
+    rows -- at most one per hot key -- inside the tasks that read them, so a
+    key with a third of all rows is spread over every task instead of
+    landing in one; the remaining rows take the usual shuffle join.
+    ``how`` is any join type that keeps keys apart: inner, left,
+    left_semi or left_anti.
+    """
+    hot = F.broadcast(hot_keys(big, key, share, min_rows))
+    big_hot = big.join(hot, key, "left_semi")
+    big_cold = big.join(hot, key, "left_anti")
+    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
+    return big_hot.join(small_hot, key, how).unionByName(big_cold.join(small, key, how))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.operators.joins import split_hot_join
 from donorlens.sources.publish import job_root, publish
 from donorlens.sources.tables import KEY_COLUMNS, SCHEMAS, load_tables, run_sql
 
@@ -47,15 +48,18 @@ def clean_gifts(acts: DataFrame) -> DataFrame:
         *[F.upper("act_type_id").alias(c) if c == "act_type_id" else F.col(c) for c in ACTS_COLUMNS])
 
 
-def split_known_gifts(gifts: DataFrame, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_known_gifts(gifts: DataFrame, contacts: DataFrame, min_hot_rows: int = 100_000
+                      ) -> tuple[DataFrame, DataFrame]:
     """Gifts whose giver has a contact row, and the rest (quarantine).
 
-    Semi and anti joins on the giver: adaptive execution splits the partition
-    of a hot contact across several tasks.
+    Semi and anti joins on the giver, with hot givers (such as a catch-all
+    record for anonymous gifts) joined by broadcast so that their gifts are
+    spread over all tasks.
     """
-    ids = contacts.select(F.col("id").alias("contact_id"))
-    return gifts.join(ids, "contact_id", "left_semi").select(*ACTS_COLUMNS), \
-        gifts.join(ids, "contact_id", "left_anti").select(*ACTS_COLUMNS)
+    ids = contacts.select(F.col("id").alias("contact_id")).distinct()
+    known = split_hot_join(gifts, ids, "contact_id", "left_semi", min_rows=min_hot_rows)
+    unknown = split_hot_join(gifts, ids, "contact_id", "left_anti", min_rows=min_hot_rows)
+    return known.select(*ACTS_COLUMNS), unknown.select(*ACTS_COLUMNS)
 
 
 def acts_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -67,10 +71,11 @@ def acts_ingest(spark: SparkSession, source: str, output: str | None = None) ->
     """
     t = load_tables(spark, source, ["acts", "contacts"])
     root = output or job_root(spark, "acts_ingest")
-    gifts = clean_gifts(t.acts)
+    gifts = clean_gifts(t.acts).persist()
     known, unknown = split_known_gifts(gifts, t.contacts)
     publish(unknown, f"{root}/quarantine")
     path = publish(known, f"{root}/gifts")
+    gifts.unpersist()
     return spark.read.parquet(path)
 
 

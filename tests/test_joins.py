@@ -1,0 +1,19 @@
+"""Hot-key split joins give the same rows as plain joins."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from donorlens.operators.joins import hot_keys, split_hot_join
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_join_equals_plain_join(spark, how):
+    # key 1 holds a third of the rows; key 9 has no dimension row
+    big = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2)
+                                   .cast("long").alias("k"), F.col("id").alias("v"))
+    big = big.unionByName(spark.range(5).select(F.lit(9).cast("long").alias("k"), F.col("id").alias("v")))
+    small = spark.range(1, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    assert [r["k"] for r in hot_keys(big, "k", share=0.1, min_rows=10).collect()] == [1]
+    got = split_hot_join(big, small, "k", how, share=0.1, min_rows=10).collect()
+    expect = big.join(small, "k", how).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expect))
