@@ -84,6 +84,21 @@ def feature_table(targets: DataFrame, contacts: DataFrame, acts: DataFrame, acti
     )
 
 
+def calibration_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows (calibration = 1) and rows to score (calibration = 0); nothing random."""
+    return df.where(F.col("calibration") == 1), df.where(F.col("calibration") == 0)
+
+
+def responders(train: DataFrame) -> DataFrame:
+    """Training rows whose contact gave to the campaign."""
+    return train.where(F.col("donation") == 1)
+
+
+def select_profitable(scored: DataFrame, threshold: float = 2.0, value: str = "predict") -> DataFrame:
+    """Rows whose expected value is strictly above the threshold (missing values drop out)."""
+    return scored.where(F.col(value) > F.lit(threshold))
+
+
 def fill_missing(df: DataFrame, fills: dict | None = None) -> DataFrame:
     """Replace nulls column by column (the merge leaves only the intended nulls)."""
     return df.fillna(fills or {"tw_number_of_campaign_reactions": 0,

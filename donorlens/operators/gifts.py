@@ -53,6 +53,16 @@ def date_window(df: DataFrame, col: str, start=None, end=None, closed: str = "le
     return df.where(cond)
 
 
+def filter_acts(acts: DataFrame, act_type: str | None = None, campaign_only: bool = False) -> DataFrame:
+    """Gifts of one type (compared ignoring case) and/or attributed to a campaign."""
+    out = acts
+    if act_type is not None:
+        out = out.where(F.upper("act_type_id") == act_type.upper())
+    if campaign_only:
+        out = out.where(F.col("campaign_id").isNotNull())
+    return out
+
+
 def _years_before(as_of, years: int):
     return F.add_months(as_date(as_of), -12 * years)
 
@@ -176,9 +186,8 @@ def campaign_response(acts: DataFrame, as_of=AS_OF, years: int = 5) -> DataFrame
     counted gifts all lack an amount is counted but has no mean; the mean of
     means is 0 when no campaign has one.
     """
-    gifts = distinct_gifts(acts, ["contact_id", "amount", "act_date", "campaign_id"])
-    counted = date_window(gifts, "act_date", _years_before(as_of, years), as_date(as_of)) \
-        .where(F.col("campaign_id").isNotNull())
+    gifts = distinct_gifts(filter_acts(acts, campaign_only=True), ["contact_id", "amount", "act_date", "campaign_id"])
+    counted = date_window(gifts, "act_date", _years_before(as_of, years), as_date(as_of))
     per_campaign = counted.groupBy("contact_id", "campaign_id").agg(F.avg("amount").alias("mean"))
     return per_campaign.groupBy("contact_id").agg(
         F.count(F.lit(1)).alias("tw_number_of_campaign_reactions"),

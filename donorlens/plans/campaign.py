@@ -326,16 +326,16 @@ def score_campaign(spark: SparkSession, source: str, as_of=AS_OF, threshold=THRE
     design = FT.design_matrix(features)
     prop = _propensity_fit(design)
     scoring = M.score_propensity(prop, design.df.where(F.col("calibration") == 0))
-    amodel = M.fit_amount(features.where((F.col("calibration") == 1) & (F.col("donation") == 1))
-                          .join(_t(spark, source, "targets").targets.select("contact_id", "amount"),
-                                "contact_id").withColumnRenamed("amount", "targetamount"))
-    amounts = M.score_amount(amodel, features.where(F.col("calibration") == 0)
-                             .select("contact_id", "avgamount", "maxamount")).select("contact_id", "amount")
+    train, to_score = FT.calibration_split(features)
+    observed = _t(spark, source, "targets").targets.select("contact_id", F.col("amount").alias("targetamount"))
+    amodel = M.fit_amount(FT.responders(train).join(observed, "contact_id"))
+    amounts = (M.score_amount(amodel, to_score.select("contact_id", "avgamount", "maxamount"))
+               .select("contact_id", "amount"))
     decisions = decide(scoring.select("contact_id", "prob").join(amounts, "contact_id", "left"), threshold)
     path = publish(decisions, f"{root}/scores")
     stored = spark.read.parquet(path)
     export_path = export_decisions(stored, f"{root}/decisions")
-    selected = stored.agg(F.count_if(F.col("solicit") == 1).alias("n")).first()["n"]
+    selected = FT.select_profitable(stored, threshold).count()
     log.info("contacts to solicit: %d (decisions in %s)", selected, export_path)
     return stored
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -46,8 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(path)
     path = path or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir to a shared folder")
+        # A single-machine session has no shared storage to name; its own disk is it.
+        path = tempfile.mkdtemp(prefix="donorlens-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
