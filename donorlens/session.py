@@ -34,6 +34,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
@@ -46,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    path = path or sc.getCheckpointDir()
+    path = path or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -54,6 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name; its own disk is it.
         path = tempfile.mkdtemp(prefix="donorlens-")
         sc.setCheckpointDir(path)
+        _LOCAL_ROOTS[sc.applicationId] = path
     return path.rstrip("/")
 
 
