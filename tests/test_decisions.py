@@ -9,6 +9,7 @@ from donorlens.plans import campaign as C
 
 
 def test_decision_rule(spark):
+    # Probabilities and gifts made up for the test.
     rows = [(1, 0.25, 8.0), (2, 0.25, 10.0), (3, None, 10.0), (4, 0.5, float("nan"))]
     df = spark.createDataFrame(rows, "contact_id long, prob double, amount double")
     out = {r["contact_id"]: r for r in C.decide(df).collect()}

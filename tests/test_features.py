@@ -19,6 +19,7 @@ def _df(spark, name, rows):
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Donor rows made up for the test: ids, titles and postcodes are invented.
     targets = _df(spark, "targets", [(1, 1, 1, 50.0), (2, 1, 0, None), (3, 1, 1, 20.0), (4, 0, None, None),
                                      (5, 0, None, None), (6, 0, None, None), (7, 0, None, None)])
     # Contact 6 has no contact row; 'NA' is literal text.

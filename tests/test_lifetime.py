@@ -5,6 +5,7 @@ import pytest
 
 from donorlens.operators import lifetime as L
 
+# Histories made up for the test, with values worked out independently.
 ROWS = [  # x, t_x, T, p_alive, freq_1, E[Y(10)], clv, score, solicit
     (0, 0.0, 5.0, 0.281543, 0.036043, 0.279899, 3.582347, 1.008585, 0),
     (1, 1.0, 5.0, 0.315859, 0.090980, 0.706533, 9.042715, 2.856226, 1),

@@ -12,6 +12,7 @@ from donorlens.plans import campaign as C
 
 
 def test_logit_known_answer(spark):
+    # Rows made up for the test, with a known maximum-likelihood answer.
     rows = [(i, 0, int(i == 0)) for i in range(4)] + [(i, 1, int(i != 4)) for i in range(4, 8)]
     df = spark.createDataFrame(rows, "contact_id long, is_pa int, donation int").withColumn("complete", F.lit(True))
     prop = M.fit_propensity(df, ["is_pa"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from donorlens.operators import ranking as R
 
+# Scores and labels made up for the test.
 SCORES = [0.9, 0.8, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, None]
 LABELS = [1, 0, 1, 1, 0, 0, 0, 1, 0, 0]
 
