@@ -7,10 +7,11 @@ where it left off:
 * copies of a gift are removed with ``dropDuplicatesWithinWatermark`` on
   the gift id, watermarked on the recording time (copies share it), so the
   de-duplication state only spans the watermark delay;
-* keyed results are merged batch by batch (``foreachBatch``) into a
-  versioned table.  The version of batch ``b`` is named after ``b``; a batch
-  replayed after a stop finds its version already committed and skips it,
-  so nothing is counted twice.
+* running aggregates live in the state store (update mode); each batch
+  appends only its changed keys as a changelog segment named after the
+  batch, and a batch replayed after a stop finds its segment committed and
+  skips it, so nothing is counted twice.  Readers take every key's row from
+  its latest segment.
 """
 
 from __future__ import annotations
@@ -68,34 +69,50 @@ def _batch_version(folder: str, batch_id: int) -> str:
 
 
 @dataclass
-class KeyedMerge:
-    """Merge each batch's per-key partial results into a versioned keyed table.
-
-    ``combine`` maps a column name to how the stored value (``old``) and the
-    batch value (``new``) combine, e.g. ``lambda old, new: old + new``.
+class Changelog:
+    """Append each batch's changed keys to a keyed table kept as a changelog.
+
+    The streaming aggregation keeps the running values in the state store
+    and emits, per batch, only the keys that changed (update mode).  Batch
+    ``b`` is written as its own segment ``v=<b>-<tag>``; a batch replayed
+    after a stop finds its segment committed and skips it.  The current
+    table is each key's row from its latest segment, so a batch costs the
+    size of its changes, not of the table.
     """
 
     folder: str
-    keys: list[str]
-    combine: dict
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _batch_committed(spark, self.folder, batch_id):
+        if _batch_committed(batch.sparkSession, self.folder, batch_id):
             return
-        current = latest_version(spark, self.folder)
-        merged = batch
-        if current is not None:
-            old = spark.read.parquet(current)
-            o = old.select(*self.keys, *[F.col(c).alias(f"_old_{c}") for c in self.combine])
-            n = batch.select(*self.keys, *[F.col(c).alias(f"_new_{c}") for c in self.combine])
-            j = o.join(n, self.keys, "full")
-            cols = []
-            for c, fn in self.combine.items():
-                oc, nc = F.col(f"_old_{c}"), F.col(f"_new_{c}")
-                cols.append(F.when(oc.isNull(), nc).when(nc.isNull(), oc).otherwise(fn(oc, nc)).alias(c))
-            merged = j.select(*self.keys, *cols)
-        merged.write.parquet(_batch_version(self.folder, batch_id))
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(
+            _batch_version(self.folder, batch_id))
+
+
+def committed_segments(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
+            out.append(f"{folder}/{name}")
+    return sorted(out)
+
+
+def read_changelog(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """The current keyed table: every key's row from its latest committed segment."""
+    segments = committed_segments(spark, folder)
+    if not segments:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, _batch long").parquet(*segments)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -135,33 +152,28 @@ def streaming_gift_ingest(spark: SparkSession, source: str, file_glob: str | Non
 
 # ------------------------------------------------------------ running totals
 
-def contact_totals_batch(gifts: DataFrame) -> DataFrame:
+CONTACT_TOTALS_SCHEMA = ("contact_id bigint, gifts bigint, total_amount double, last_act_date date,"
+                         " last_entered_at timestamp")
+
+
+def contact_totals(gifts: DataFrame) -> DataFrame:
+    """Running per-person gifts, total, latest gift date and latest recording time."""
     return gifts.groupBy("contact_id").agg(
         F.count(F.lit(1)).alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
         F.max("act_date").alias("last_act_date"), F.max("entered_at").alias("last_entered_at"))
 
 
-CONTACT_TOTALS_MERGE = {
-    "gifts": lambda o, n: o + n, "total_amount": lambda o, n: o + n,
-    "last_act_date": F.greatest, "last_entered_at": F.greatest,
-}
+def _start_keyed(agg: DataFrame, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(Changelog(table)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_contact_totals(feed: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per-person gift counts, totals and latest dates up to date as gifts arrive."""
-    merge = KeyedMerge(table, ["contact_id"], CONTACT_TOTALS_MERGE)
-    writer = (unique_gifts(feed).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, b: merge(contact_totals_batch(df), b)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def _read_keyed(spark, folder, columns) -> DataFrame:
-    path = latest_version(spark, folder)
-    if path is None:
-        return spark.createDataFrame([], columns)
-    return spark.read.parquet(path)
+    return _start_keyed(contact_totals(unique_gifts(feed)), table, checkpoint, available_now)
 
 
 def streaming_contact_totals(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -170,28 +182,23 @@ def streaming_contact_totals(spark: SparkSession, source: str, file_glob: str |
     root = output or _job_folder(spark, "streaming_contact_totals", source)
     feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
     _run(start_contact_totals(feed, f"{root}/table", f"{root}/checkpoint"))
-    return _read_keyed(spark, f"{root}/table", "contact_id bigint, gifts bigint, total_amount double,"
-                       " last_act_date date, last_entered_at timestamp")
+    return read_changelog(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
+
 
+DAILY_GIFTS_SCHEMA = "act_date date, gifts bigint, total_amount double, pa_gifts bigint"
 
-def daily_gifts_batch(gifts: DataFrame) -> DataFrame:
+
+def daily_gifts(gifts: DataFrame) -> DataFrame:
+    """Per gift day (event time, not recording time): gifts, amount and direct debits."""
     return gifts.groupBy("act_date").agg(
         F.count(F.lit(1)).alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
         F.count_if(F.col("act_type_id") == "PA").alias("pa_gifts"))
 
 
-DAILY_GIFTS_MERGE = {"gifts": lambda o, n: o + n, "total_amount": lambda o, n: o + n,
-                     "pa_gifts": lambda o, n: o + n}
-
-
 def start_daily_gifts(feed: DataFrame, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Per gift day (event time): counts and amounts, updated when late gifts arrive."""
-    merge = KeyedMerge(table, ["act_date"], DAILY_GIFTS_MERGE)
-    writer = (unique_gifts(feed).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, b: merge(daily_gifts_batch(df), b)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Per gift day: counts and amounts, a day's row updated whenever a late gift arrives."""
+    return _start_keyed(daily_gifts(unique_gifts(feed)), table, checkpoint, available_now)
 
 
 def streaming_daily_gifts(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -200,25 +207,25 @@ def streaming_daily_gifts(spark: SparkSession, source: str, file_glob: str | Non
     root = output or _job_folder(spark, "streaming_daily_gifts", source)
     feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
     _run(start_daily_gifts(feed, f"{root}/table", f"{root}/checkpoint"))
-    return _read_keyed(spark, f"{root}/table", "act_date date, gifts bigint, total_amount double, pa_gifts bigint")
+    return read_changelog(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
 
 
 # ------------------------------------------------------- solicitation counts
 
 PAIR_KEYS = ["campaign_id", "channel_id", "contact_id"]
+PAIR_SCHEMA = "campaign_id string, channel_id string, contact_id bigint, solicitations bigint"
 
 
 def start_solicitation_counts(feed: DataFrame, pairs: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Keep solicitations per (campaign, channel, person); every row counts."""
-    merge = KeyedMerge(pairs, PAIR_KEYS, {"solicitations": lambda o, n: o + n})
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        merge(df.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("solicitations")), batch_id)
+    """Keep solicitations per (campaign, channel, person); every row counts, copies included.
 
-    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    Distinct people per campaign need the pairs themselves, so the state
+    holds one running count per pair and the per-campaign totals are read
+    from the pairs.
+    """
+    agg = feed.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("solicitations"))
+    return _start_keyed(agg, pairs, checkpoint, available_now)
 
 
 def solicitation_totals(pairs: DataFrame) -> DataFrame:
@@ -233,6 +240,4 @@ def streaming_solicitation_counts(spark: SparkSession, source: str, file_glob: s
     root = output or _job_folder(spark, "streaming_solicitation_counts", source)
     feed = read_feed(spark, source, "actions", _source(source, file_glob, "actions"))
     _run(start_solicitation_counts(feed, f"{root}/pairs", f"{root}/checkpoint"))
-    pairs = _read_keyed(spark, f"{root}/pairs", "campaign_id string, channel_id string, contact_id bigint,"
-                        " solicitations bigint")
-    return solicitation_totals(pairs)
+    return solicitation_totals(read_changelog(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA))

@@ -55,7 +55,7 @@ def test_ingest_and_totals_survive_restart(spark, sf001, tmp_path):
     expect = con.execute("""select distinct id, contact_id, amount, act_date, upper(act_type_id), payment_method_id,
                             campaign_id, entered_at from acts""").fetchall()
     assert rows(gifts.select(*feeds.ACTS_COLUMNS).collect()) == rows(expect)
-    totals = feeds._read_keyed(spark, str(out / "totals"), "")
+    totals = feeds.read_changelog(spark, str(out / "totals"), ["contact_id"], feeds.CONTACT_TOTALS_SCHEMA)
     expect_t = con.execute("""with g as (select distinct * from acts) select contact_id, count(*),
         coalesce(sum(amount), 0), max(act_date), max(entered_at) from g group by 1""").fetchall()
     assert rows(totals.collect()) == rows(expect_t)
