@@ -104,13 +104,20 @@ def giver_traits(acts: DataFrame, contacts: DataFrame, as_of=AS_OF) -> DataFrame
         (F.col("nb_pa") > 0).cast("double").alias("is_pa"))
 
 
-def boosted_amount_model(traits: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 4):
-    """Gradient-boosted trees of mean gift on the giver traits (fixed seed)."""
+def boosted_amount_model(traits: DataFrame, seed: int = 7, max_iter: int = 30, max_depth: int = 3,
+                         min_leaf: int = 100, step: float = 0.1, subsample: float = 0.8):
+    """Gradient-boosted trees of mean gift on the giver traits (fixed seed).
+
+    Mean gifts have a long tail, so the trees are shallow, every leaf holds
+    at least ``min_leaf`` givers and each round sees a subsample: on held-out
+    givers this beats predicting the overall mean, which deeper trees do not.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in AMOUNT_CATEGORIES]
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in AMOUNT_CATEGORIES] + AMOUNT_NUMERIC,
                                 outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="avgamount", predictionCol="predicted_amount",
-                       maxIter=max_iter, maxDepth=max_depth, maxBins=64, seed=seed)
+                       maxIter=max_iter, maxDepth=max_depth, maxBins=64, seed=seed,
+                       minInstancesPerNode=min_leaf, stepSize=step, subsamplingRate=subsample)
     train = traits.where(F.col("avgamount").isNotNull())
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
 

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Rank checkpoints are only needed while their DataFrame is alive.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
