@@ -361,3 +361,55 @@ def target_profile_rollup(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(F.col("donation") == 1).alias("responders"))
     return cubed.select((F.col("gg") == 0).alias("by_gender"), (F.col("gr") == 0).alias("by_region"),
                         "prefix_cat", "zip_dep", "targets", "training_rows", "responders")
+
+
+CHANNEL_RETURN_BY_YEAR_SQL = f"""
+with p as ({CAMPAIGN_PERFORMANCE_SQL})
+select c.channel_id, cast(year(c.launch_date) as int) as year, count(*) as campaigns,
+       sum(p.solicitations) as solicitations, sum(p.gifts) as gifts, sum(p.revenue) as revenue,
+       sum(p.cost) as cost, sum(p.net) as net, sum(p.net) / nullif(sum(p.cost), 0) as return_on_cost
+from campaigns c join p using (campaign_id) group by 1, 2
+"""
+
+
+def channel_return_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Cost against revenue of the campaigns of each main channel, per launch year.
+
+    Built on the per-campaign figures (pieces, gifts, revenue, cost); the
+    return on cost is net / cost, null when nothing was spent.
+    """
+    perf = campaign_performance(spark, source)
+    cal = _t(spark, source, "campaigns").campaigns.select("campaign_id", "channel_id", "launch_date")
+    j = cal.join(perf, "campaign_id")
+    agg = j.groupBy("channel_id", F.year("launch_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("solicitations").alias("solicitations"),
+        F.sum("gifts").alias("gifts"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
+        F.sum("net").alias("net"))
+    return agg.select("*", F.try_divide(F.col("net"), F.col("cost")).alias("return_on_cost"))
+
+
+COHORT_RETENTION_SQL = """
+with gy as (select distinct contact_id, cast(year(act_date) as int) as year from acts),
+f as (select contact_id, min(year) as cohort from gy group by 1),
+s as (select cohort, count(*) as cohort_size from f group by 1)
+select f.cohort, gy.year - f.cohort as years_after, s.cohort_size, count(*) as active,
+       count(*) / s.cohort_size as retention_rate
+from gy join f using (contact_id) join s using (cohort) group by 1, 2, 3
+"""
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each first-gift year's givers who give again 0, 1, 2, ... years later.
+
+    Works on distinct (giver, year) pairs: the first year per giver is a
+    partially aggregated minimum, so no giver's gifts gather in one task.
+    """
+    gy = _t(spark, source, "acts").acts.select("contact_id", _year()).distinct()
+    first = gy.groupBy("contact_id").agg(F.min("year").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (gy.join(first, "contact_id")
+              .groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_after"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    out = active.join(sizes, "cohort")
+    return out.select("cohort", F.col("years_after").cast("int"), "cohort_size", "active",
+                      (F.col("active") / F.col("cohort_size")).alias("retention_rate"))

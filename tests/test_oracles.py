@@ -43,6 +43,8 @@ CASES = [
     ("new_donors_by_year", exploration.new_donors_by_year, exploration.NEW_DONORS_BY_YEAR_SQL),
     ("recurring_giving_by_year", exploration.recurring_giving_by_year, exploration.RECURRING_GIVING_BY_YEAR_SQL),
     ("orphan_gifts", exploration.orphan_gifts, exploration.ORPHAN_GIFTS_SQL),
+    ("channel_return_by_year", exploration.channel_return_by_year, exploration.CHANNEL_RETURN_BY_YEAR_SQL),
+    ("cohort_retention", exploration.cohort_retention, exploration.COHORT_RETENTION_SQL),
     ("streaming_gift_ingest", feeds.streaming_gift_ingest, ref.STREAMING_GIFT_INGEST_SQL),
     ("streaming_contact_totals", feeds.streaming_contact_totals, ref.STREAMING_CONTACT_TOTALS_SQL),
     ("streaming_daily_gifts", feeds.streaming_daily_gifts, ref.STREAMING_DAILY_GIFTS_SQL),
