@@ -115,8 +115,13 @@ def read_changelog(spark: SparkSession, folder: str, keys: list[str], schema: st
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+# Layout of the state and result folders; a change of layout starts from new folders
+# instead of resuming from state written in another layout.
+STATE_LAYOUT = "changelog-1"
+
+
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{STATE_LAYOUT}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{job_root(spark, job)}/{tag}"
 
 
