@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from donorlens.sources.publish import job_root, latest_version
+from donorlens.sources.publish import job_root
 from donorlens.sources.tables import SCHEMAS
 
 ACTS_COLUMNS = [f.name for f in SCHEMAS["acts"].fields]
