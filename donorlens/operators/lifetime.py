@@ -230,8 +230,18 @@ def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray
 
 
 def _params(theta) -> ParetoNBD:
-    r, a, s, b = np.exp(theta)
-    return ParetoNBD(float(r), float(a), float(s), float(b))
+    """Parameters from the search coordinates (ln r, ln alpha, ln s/beta, ln beta).
+
+    The mean dropout rate s/beta is well determined while s and beta alone
+    can drift together along a ridge; searching over their ratio keeps the
+    coordinates nearly independent.
+    """
+    r, a, ratio, b = np.exp(theta)
+    return ParetoNBD(float(r), float(a), float(ratio * b), float(b))
+
+
+def _coords(p: ParetoNBD) -> np.ndarray:
+    return np.log([p.r, p.alpha, p.s / p.beta, p.beta])
 
 
 def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0, 1.0, 1.0),
@@ -244,7 +254,8 @@ def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0,
     around the full step, so the gradient at an accepted full step comes
     for free.  The driver holds four parameters and a 4x4 matrix.
     ``converged`` is true when the gradient test is met before ``max_iter``
-    and away from the bounds (``|ln param| < bound``).
+    and away from the bounds (``|ln param| < bound``).  The search runs over
+    ln r, ln alpha, ln(s / beta) and ln beta.
     """
     hist = _compressed(summary).persist()
     try:
@@ -263,7 +274,7 @@ def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0,
         def grad_from(vals):
             return (vals[0:4] - vals[4:8]) / (2 * h)
 
-        theta = np.log([start.r, start.alpha, start.s, start.beta])
+        theta = _coords(start)
         v = evaluate([theta] + stencil(theta))
         f, g = v[0], grad_from(v[1:])
         H = np.eye(4)
@@ -300,7 +311,8 @@ def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0,
                 converged = True
                 break
             theta, f, g = new, f_new, g_new
-        at_bound = bool(np.any(np.abs(theta) >= bound - 1e-9))
+        at_bound = bool(np.any(np.abs(theta) >= bound - 1e-9)
+                        or abs(math.log(_params(theta).s)) >= bound - 1e-9)
         return RepeatFit(_params(theta), float(-f * scale), donors, converged and not at_bound, it)
     finally:
         hist.unpersist()

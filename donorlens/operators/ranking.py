@@ -150,9 +150,13 @@ def precision_at_k(ranked: Ranked, k: int = 2000, label: str = "donation") -> Da
 def gain_chart(df: DataFrame, score: str = "score", label: str = "donation", key: str = "contact_id",
                partitions: int | None = None) -> DataFrame:
     """Gain, random and perfect lines at every depth: ``rank`` 0 to n."""
-    r = global_rank(df, score_order(score, key), partitions, sum_cols=[label], running=True)
+    return gain_chart_from(rank_by_score(df, score, label, key, partitions, running=True), label)
+
+
+def gain_chart_from(r: Ranked, label: str = "donation") -> DataFrame:
+    """The gain chart of rows already ranked with running label sums."""
     n, p = r.n, r.totals.get(label, 0)
-    spark = df.sparkSession
+    spark = r.df.sparkSession
     nd = F.lit(float(n)) if n else F.lit(None).cast("double")
     pd_ = F.lit(float(p)) if p else F.lit(None).cast("double")
 

@@ -241,11 +241,11 @@ def _in_sample(design: FT.Design) -> DataFrame:
             .select("contact_id", "donation", F.col("prob").alias("score")))
 
 
-def _overfit(design: FT.Design, k_top=2000, folds=5, ins: DataFrame | None = None) -> DataFrame:
+def _overfit(design: FT.Design, k_top=2000, folds=5, ins: R.Ranked | None = None) -> DataFrame:
     oof = _oof(design, folds).select("contact_id", "donation", F.col("prob").alias("score"))
-    ins = ins if ins is not None else _in_sample(design)
+    ins = ins if ins is not None else R.rank_by_score(_in_sample(design))
     a = R.precision_at_k(R.rank_by_score(oof), k_top).select(F.lit("out_of_fold").alias("method"), "*")
-    b = R.precision_at_k(R.rank_by_score(ins), k_top).select(F.lit("in_sample").alias("method"), "*")
+    b = R.precision_at_k(ins, k_top).select(F.lit("in_sample").alias("method"), "*")
     return a.unionByName(b)
 
 
@@ -262,12 +262,11 @@ def propensity_model_validation(spark: SparkSession, source: str, as_of=AS_OF,
     the in-sample probabilities.
     """
     design = _design(spark, source, as_of)
-    ins = _in_sample(design).persist()
-    report = _overfit(design, k, ins=ins).collect()
+    ranked = R.rank_by_score(_in_sample(design), running=True)  # shared by all three reports
+    report = _overfit(design, k, ins=ranked).collect()
     log.info("precision at %d: %s", k, {r["method"]: r["precision"] for r in report})
-    chart = R.gain_chart(ins)
-    log.info("gain chart rows: %d", chart.count())
-    return R.lift_table(R.rank_by_score(ins))
+    log.info("gain chart rows: %d", R.gain_chart_from(ranked).count())
+    return R.lift_table(ranked)
 
 
 def rf_propensity(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
