@@ -60,3 +60,37 @@ def test_global_rank_equals_window(spark, parts):
     folds = R.assign_folds(df.select("contact_id"), 5, partitions=parts).groupBy("fold").count().collect()
     sizes = [r["count"] for r in folds]
     assert max(sizes) - min(sizes) <= 1
+
+
+def _lift_by_interpolation(scores, labels, depths):
+    """The curve read at depth q by linear interpolation, computed row by row in Python."""
+    order = sorted(range(len(scores)), key=lambda i: (scores[i] is None, -(scores[i] or 0), i))
+    n, p = len(scores), sum(labels)
+    gain = [0.0]
+    for i in order:
+        gain.append(gain[-1] + labels[i] / p)
+    out = {}
+    for q in depths:
+        h = q * n
+        f = int(h)
+        nxt = gain[min(f + 1, n)]
+        out[q] = (gain[f] + (h - f) * (nxt - gain[f]), min(1.0, h / p))
+    return out
+
+
+@pytest.mark.parametrize("seed,parts", [(1, 1), (2, 4), (3, 9)])
+def test_lift_closed_form_matches_interpolation(spark, seed, parts):
+    rng = random.Random(seed)
+    n = rng.randint(50, 400)
+    # Scores with ties and gaps, made up for the test.
+    scores = [rng.choice([None, 0.1, 0.5, round(rng.random(), 2)]) for _ in range(n)]
+    labels = [int(rng.random() < 0.2) for _ in range(n)]
+    labels[0] = 1
+    df = spark.createDataFrame([(i, s, y) for i, (s, y) in enumerate(zip(scores, labels))],
+                               "contact_id long, score double, donation int")
+    got = {r["q"]: (r["hit_rate"], r["perfect_rate"])
+           for r in R.lift_table(R.rank_by_score(df, partitions=parts), depths=(0.01, 0.05, 0.1, 0.25, 0.5, 1.0))
+           .collect()}
+    expect = _lift_by_interpolation(scores, labels, (0.01, 0.05, 0.1, 0.25, 0.5, 1.0))
+    for q, (hit, perfect) in expect.items():
+        assert got[q][0] == pytest.approx(hit, abs=1e-12) and got[q][1] == pytest.approx(perfect, abs=1e-12)
