@@ -91,6 +91,11 @@ def log_positive(col: Column | str) -> Column:
     return F.when(c > 0, F.log(c))
 
 
+def log_features(df, cols, prefix: str = "log_"):
+    """Add ``log_<c>`` = ln c (null where c is not positive) for each column."""
+    return df.select("*", *[log_positive(c).alias(f"{prefix}{c}") for c in cols])
+
+
 def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 

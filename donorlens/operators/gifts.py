@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.functions.columns import MISSING, as_date, log_positive, years_since
+from donorlens.functions.columns import MISSING, as_date, log_features, years_since
 
 AS_OF = "2018-06-26"
 
@@ -211,11 +211,8 @@ def amount_features(targets: DataFrame, acts: DataFrame, summary: DataFrame | No
     """Gift-size model inputs: observed campaign gift beside past mean and largest gift."""
     s = summary if summary is not None else amount_summary(acts)
     joined = targets.join(s.select("contact_id", "avgamount", "maxamount"), "contact_id", "left")
-    avg_ = F.coalesce("avgamount", F.lit(0.0))
-    max_ = F.coalesce("maxamount", F.lit(0.0))
-    return joined.select(
-        "contact_id", "donation", "calibration",
-        F.col("amount").alias("targetamount"),
-        avg_.alias("avgamount"), max_.alias("maxamount"),
-        log_positive(avg_).alias("log_avgamount"), log_positive(max_).alias("log_maxamount"),
-    )
+    base = joined.select(
+        "contact_id", "donation", "calibration", F.col("amount").alias("targetamount"),
+        F.coalesce("avgamount", F.lit(0.0)).alias("avgamount"),
+        F.coalesce("maxamount", F.lit(0.0)).alias("maxamount"))
+    return log_features(base, ["avgamount", "maxamount"])

@@ -155,6 +155,11 @@ def fit_amount(rows: DataFrame, target: str = "targetamount", a: str = "avgamoun
     return AmountModel(b0, b1, b2, n)
 
 
+def align_scores(probs: DataFrame, amounts: DataFrame, key: str = "contact_id") -> DataFrame:
+    """Pair each row's probability with its predicted gift by key (never by position)."""
+    return probs.join(amounts, key, "left")
+
+
 def amount_model_frame(spark, model: AmountModel) -> DataFrame:
     return spark.createDataFrame(
         [(model.intercept, model.coef_log_avgamount, model.coef_log_maxamount, model.rows_used)],

@@ -330,7 +330,7 @@ def score_campaign(spark: SparkSession, source: str, as_of=AS_OF, threshold=THRE
     amodel = M.fit_amount(FT.responders(train).join(observed, "contact_id"))
     amounts = (M.score_amount(amodel, to_score.select("contact_id", "avgamount", "maxamount"))
                .select("contact_id", "amount"))
-    decisions = decide(scoring.select("contact_id", "prob").join(amounts, "contact_id", "left"), threshold)
+    decisions = decide(M.align_scores(scoring.select("contact_id", "prob"), amounts), threshold)
     path = publish(decisions, f"{root}/scores")
     stored = spark.read.parquet(path)
     export_path = export_decisions(stored, f"{root}/decisions")
