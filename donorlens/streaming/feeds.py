@@ -104,9 +104,24 @@ def committed_segments(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+SNAPSHOT_TAG = "-snapshot-"
+
+
+def _segment_batch(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1][2:14])
+
+
 def read_changelog(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """The current keyed table: every key's row from its latest committed segment."""
+    """The current keyed table: every key's row from its latest committed segment.
+
+    Reading starts at the newest snapshot (see ``snapshot_changelog``), so
+    its cost is the snapshot plus the batches after it, not the whole log.
+    """
     segments = committed_segments(spark, folder)
+    snaps = [p for p in segments if SNAPSHOT_TAG in p]
+    if snaps:
+        snap = max(snaps, key=_segment_batch)
+        segments = [snap] + [p for p in segments if SNAPSHOT_TAG not in p and _segment_batch(p) > _segment_batch(snap)]
     if not segments:
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, _batch long").parquet(*segments)
@@ -115,9 +130,34 @@ def read_changelog(spark: SparkSession, folder: str, keys: list[str], schema: st
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-# Layout of the state and result folders; a change of layout starts from new folders
-# instead of resuming from state written in another layout.
-STATE_LAYOUT = "changelog-1"
+def snapshot_changelog(spark: SparkSession, folder: str, keys: list[str], schema: str) -> str | None:
+    """Write the current keyed table as one segment, so later reads skip older segments.
+
+    The snapshot carries the id of the newest batch it covers; batches that
+    commit afterwards are read on top of it.  Older segments are kept.
+    """
+    import uuid
+    segments = committed_segments(spark, folder)
+    if not segments:
+        return None
+    last = max(_segment_batch(p) for p in segments)
+    path = f"{folder}/v={last:012d}{SNAPSHOT_TAG}{uuid.uuid4().hex[:8]}"
+    (read_changelog(spark, folder, keys, schema).withColumn("_batch", F.lit(last).cast("long"))
+     .write.parquet(path))
+    return path
+
+
+SNAPSHOT_EVERY = 50  # segments after the newest snapshot before a new one is written
+
+
+def maybe_snapshot(spark: SparkSession, folder: str, keys: list[str], schema: str,
+                   every: int = SNAPSHOT_EVERY) -> None:
+    """Snapshot the keyed table once ``every`` segments have piled up after the last snapshot."""
+    segments = committed_segments(spark, folder)
+    snaps = [_segment_batch(p) for p in segments if SNAPSHOT_TAG in p]
+    newest = max(snaps) if snaps else -1
+    if sum(1 for p in segments if SNAPSHOT_TAG not in p and _segment_batch(p) > newest) >= every:
+        snapshot_changelog(spark, folder, keys, schema)
 
 
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -187,6 +227,7 @@ def streaming_contact_totals(spark: SparkSession, source: str, file_glob: str |
     root = output or _job_folder(spark, "streaming_contact_totals", source)
     feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
     _run(start_contact_totals(feed, f"{root}/table", f"{root}/checkpoint"))
+    maybe_snapshot(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
     return read_changelog(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
 
 
@@ -212,6 +253,7 @@ def streaming_daily_gifts(spark: SparkSession, source: str, file_glob: str | Non
     root = output or _job_folder(spark, "streaming_daily_gifts", source)
     feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
     _run(start_daily_gifts(feed, f"{root}/table", f"{root}/checkpoint"))
+    maybe_snapshot(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
     return read_changelog(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
 
 
@@ -245,4 +287,5 @@ def streaming_solicitation_counts(spark: SparkSession, source: str, file_glob: s
     root = output or _job_folder(spark, "streaming_solicitation_counts", source)
     feed = read_feed(spark, source, "actions", _source(source, file_glob, "actions"))
     _run(start_solicitation_counts(feed, f"{root}/pairs", f"{root}/checkpoint"))
+    maybe_snapshot(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA)
     return solicitation_totals(read_changelog(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA))

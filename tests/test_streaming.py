@@ -69,3 +69,30 @@ def test_solicitation_counts_restart_no_double_count(spark, sf001, tmp_path):
     expect = duck(sf001).execute("""select campaign_id, channel_id, count(*), count(distinct contact_id)
                                     from actions group by 1, 2""").fetchall()
     assert rows(a) == rows(expect)
+
+
+def test_snapshot_keeps_the_table(spark, sf001, tmp_path):
+    feed_dir = tmp_path / "feed"
+    feed_dir.mkdir()
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    _write_feed(sf001, parts, 3, repeat_rows=False)
+    files = sorted(p.name for p in parts.iterdir())
+    table, ck = str(tmp_path / "daily"), str(tmp_path / "daily_ck")
+    keys, schema = ["act_date"], feeds.DAILY_GIFTS_SCHEMA
+
+    def run():
+        feeds.start_daily_gifts(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
+                                table, ck).awaitTermination()
+
+    for name in files[:2]:
+        (feed_dir / name).write_bytes((parts / name).read_bytes())
+    run()
+    before = rows(feeds.read_changelog(spark, table, keys, schema).collect())
+    assert feeds.snapshot_changelog(spark, table, keys, schema) is not None
+    assert rows(feeds.read_changelog(spark, table, keys, schema).collect()) == before
+    (feed_dir / files[2]).write_bytes((parts / files[2]).read_bytes())
+    run()
+    expect = duck(sf001).execute("""with g as (select distinct * from acts) select act_date, count(*),
+        coalesce(sum(amount), 0), count(*) filter (where upper(act_type_id) = 'PA') from g group by 1""").fetchall()
+    assert rows(feeds.read_changelog(spark, table, keys, schema).collect()) == rows(expect)
