@@ -218,3 +218,14 @@ STREAMING_SOLICITATION_COUNTS_SQL = """
 select campaign_id, channel_id, count(*) as solicitations, count(distinct contact_id) as contacts
 from actions group by 1, 2
 """
+
+_FEATURE_DOUBLES = {"recency", "avgamount", "maxamount", "tw_average_campaign_donation"}
+_FEATURE_COLUMNS = ["contact_id", "donation", "calibration", "recency", "frequency", "avgamount",
+                    "maxamount", "pay_met", "is_pa", "campaign_solicitations",
+                    "tw_number_of_campaign_reactions", "tw_average_campaign_donation",
+                    "zip_short", "zip_dep", "prefix_cat"]
+
+NULL_PROFILE_SQL = "with f as ({features})\n".format(features=CAMPAIGN_FEATURE_TABLE_SQL) + "\nunion all\n".join(
+    f"select '{c}' as column_name, count(*) filter (where {c} is null"
+    + (f" or isnan({c})" if c in _FEATURE_DOUBLES else "") + ") as null_count, count(*) as row_count from f"
+    for c in _FEATURE_COLUMNS)

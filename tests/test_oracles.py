@@ -28,6 +28,7 @@ CASES = [
     ("campaign_feature_table", campaign.campaign_feature_table, ref.CAMPAIGN_FEATURE_TABLE_SQL),
     ("calibration_summary", campaign.calibration_summary, ref.CALIBRATION_SUMMARY_SQL),
     ("category_levels", campaign.category_levels, ref.CATEGORY_LEVELS_SQL),
+    ("null_profile", campaign.null_profile, ref.NULL_PROFILE_SQL),
     ("repeat_summary", long_term.repeat_summary, ref.REPEAT_SUMMARY_SQL),
     ("table_load_audit", audit.table_load_audit, ref.TABLE_LOAD_AUDIT_SQL),
     ("acts_ingest", audit.acts_ingest, ref.ACTS_INGEST_SQL),
