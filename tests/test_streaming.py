@@ -96,3 +96,12 @@ def test_snapshot_keeps_the_table(spark, sf001, tmp_path):
     expect = duck(sf001).execute("""with g as (select distinct * from acts) select act_date, count(*),
         coalesce(sum(amount), 0), count(*) filter (where upper(act_type_id) = 'PA') from g group by 1""").fetchall()
     assert rows(feeds.read_changelog(spark, table, keys, schema).collect()) == rows(expect)
+
+
+def test_default_state_folder_resumes(spark, sf001):
+    # Without an output folder the job keeps its state below the session's checkpoint folder,
+    # keyed by the source, so a second run resumes instead of counting again.
+    first = rows(feeds.streaming_daily_gifts(spark, sf001).collect())
+    assert rows(feeds.streaming_daily_gifts(spark, sf001).collect()) == first
+    gifts = feeds.streaming_gift_ingest(spark, sf001)
+    assert gifts.count() == gifts.select("id").distinct().count()
