@@ -96,3 +96,16 @@ def test_gift_quantiles_within_rank_error(spark, sf01):
             below = sum(1 for a in values if a < v)
             at_or_below = sum(1 for a in values if a <= v)
             assert below <= (q + 0.01) * len(values) and at_or_below >= (q - 0.01) * len(values)
+
+
+def test_backtest_with_earlier_cutoff(spark, sf01):
+    got = campaign.rfm_backtest(spark, sf01, until="2016-01-01").collect()
+    expected = duck(sf01).execute("""
+        with g as (select distinct id, contact_id, amount, act_date from acts where act_date < date '2016-01-01'),
+        s as (select contact_id, max(act_date) as d, count(amount) as n, avg(amount) as av, max(amount) as mx
+              from g group by 1)
+        select t.contact_id, coalesce(datediff('day', s.d, date '2018-06-26') / 365.0, 0), coalesce(s.n, 0),
+               coalesce(s.av, 0), coalesce(s.mx, 0)
+        from targets t left join s using (contact_id)""").fetchall()
+    assert rows(got) == rows(expected)
+    assert all(r["recency"] == 0 or r["recency"] > 2.4 for r in got)
