@@ -104,11 +104,13 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", max_docs: int = SA
 def train_character_models(samples: DataFrame) -> CharacterModels:
     """Count character pairs of the labelled strings ``value, random``; at most 2 x 128 x 128 counts are collected.
 
-    Rows with a null value or label are left out.  With an empty sample every ratio is zero.
+    Rows with a null value or label are left out.  Unless both kinds occur, every ratio is zero.
     """
     pairs = samples.where("value is not null and random is not null").select(
         "random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
+    if len({label for label, _ in counts}) < 2:
+        return CharacterModels((0.0,) * SYMBOLS ** 2)
     classes = [_character_class(c) for c in range(SYMBOLS)]
     logs = {}
     for label in (True, False):
