@@ -158,9 +158,9 @@ def learn_levels(features: DataFrame, columns=None) -> dict[str, list[str]]:
 def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
     """Add one 0/1 column per level; a null category gives 0 in all of its columns."""
     names, cols = [], []
+    groups = indicator_groups(levels)
     for feature, values in levels.items():
-        for level in values:
-            name = indicator_name(feature, level)
+        for level, name in zip(values, groups[feature]):
             names.append(name)
             cols.append((F.col(feature) == F.lit(level)).cast("int").alias(name))
     return df.select("*", *cols), names
@@ -196,5 +196,19 @@ def design_matrix(features: DataFrame, levels: dict[str, list[str]] | None = Non
 
 
 def indicator_groups(levels: dict[str, list[str]]) -> dict[str, list[str]]:
-    """Indicator columns of each categorical feature, in level order."""
-    return {f: [indicator_name(f, lv) for lv in values] for f, values in levels.items()}
+    """Indicator columns of each categorical feature, in level order.
+
+    Levels are compared exactly, column names are not: where a name would clash
+    with an earlier one but for its case, or hold a dot or backquote, the level's
+    number takes its place.
+    """
+    groups, used = {}, set()
+    for feature, values in levels.items():
+        groups[feature] = []
+        for number, level in enumerate(values):
+            name = indicator_name(feature, level)
+            if name.lower() in used or set(name) & set(".`"):
+                name = f"{feature}#{number}"
+            used.add(name.lower())
+            groups[feature].append(name)
+    return groups

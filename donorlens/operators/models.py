@@ -10,6 +10,7 @@ covariances; only the three coefficients reach the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from donorlens.functions.columns import log_positive
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class Propensity:
     """A fitted donation model and the model columns it uses, in order."""
@@ -64,15 +68,15 @@ def identified_columns(train: DataFrame, columns: list[str], groups=None) -> lis
 
 
 def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation",
-                   groups=None, reg_param: float = 0.0, max_iter: int = 25,
+                   groups=None, reg_param: float = 0.0, max_iter: int = 60,
                    tol: float = 1e-10) -> Propensity:
     """Unpenalised binary logit with intercept, by maximum likelihood (IRLS).
 
     ``train`` holds complete rows only; rows without a label are left out.
     Each IRLS step is one distributed weighted least-squares pass over the
     cached rows; with separated data the probabilities follow the likelihood
-    ascent up to ``max_iter`` steps (by 25 steps the fitted probabilities
-    no longer move in the twelfth decimal on the campaign data).
+    ascent up to ``max_iter`` steps, and a warning says that the coefficients
+    had not settled by then.
     """
     data = train.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -82,6 +86,8 @@ def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation"
                                           labelCol="label", regParam=reg_param, maxIter=max_iter,
                                           tol=tol, fitIntercept=True)
         model = glr.fit(rows)
+        if model.summary.numIterations >= max_iter:
+            log.warning("donation model: coefficients still moved after %d steps", max_iter)
     finally:
         data.unpersist()
     return Propensity(model, cols)

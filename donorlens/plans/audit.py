@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.operators.joins import split_hot_join
 from donorlens.sources.publish import job_root, publish
 from donorlens.sources.tables import KEY_COLUMNS, SCHEMAS, load_tables, run_sql
 
@@ -48,18 +47,13 @@ def clean_gifts(acts: DataFrame) -> DataFrame:
         *[F.upper("act_type_id").alias(c) if c == "act_type_id" else F.col(c) for c in ACTS_COLUMNS])
 
 
-def split_known_gifts(gifts: DataFrame, contacts: DataFrame, min_hot_rows: int = 100_000
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Gifts whose giver has a contact row, and the rest (quarantine).
+def mark_known(gifts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Adds ``known``: whether the giver has a contact row.
 
-    Semi and anti joins on the giver, with hot givers (such as a catch-all
-    record for anonymous gifts) joined by broadcast so that their gifts are
-    spread over all tasks.
+    A left join, so adaptive execution can split a giver with very many gifts over several tasks.
     """
-    ids = contacts.select(F.col("id").alias("contact_id")).distinct()
-    known = split_hot_join(gifts, ids, "contact_id", "left_semi", min_rows=min_hot_rows)
-    unknown = split_hot_join(gifts, ids, "contact_id", "left_anti", min_rows=min_hot_rows)
-    return known.select(*ACTS_COLUMNS), unknown.select(*ACTS_COLUMNS)
+    ids = contacts.select(F.col("id").alias("contact_id"), F.lit(True).alias("known")).distinct()
+    return gifts.join(ids, "contact_id", "left").select(*ACTS_COLUMNS, F.coalesce("known", F.lit(False)).alias("known"))
 
 
 def acts_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -71,10 +65,9 @@ def acts_ingest(spark: SparkSession, source: str, output: str | None = None) ->
     """
     t = load_tables(spark, source, ["acts", "contacts"])
     root = output or job_root(spark, "acts_ingest")
-    gifts = clean_gifts(t.acts).persist()
-    known, unknown = split_known_gifts(gifts, t.contacts)
-    publish(unknown, f"{root}/quarantine")
-    path = publish(known, f"{root}/gifts")
+    gifts = mark_known(clean_gifts(t.acts), t.contacts).persist()
+    publish(gifts.where("not known").drop("known"), f"{root}/quarantine")
+    path = publish(gifts.where("known").drop("known"), f"{root}/gifts")
     gifts.unpersist()
     return spark.read.parquet(path)
 

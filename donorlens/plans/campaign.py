@@ -7,17 +7,18 @@ that holds the donor tables as Parquet -- and returns a DataFrame.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.functions.columns import expected_value, solicit_flag
+from donorlens.functions.columns import as_date, expected_value, solicit_flag
 from donorlens.operators import features as FT
 from donorlens.operators import gifts as G
 from donorlens.operators import models as M
 from donorlens.operators import ranking as R
-from donorlens.sources.publish import job_root, new_version, publish
+from donorlens.sources.publish import job_root, new_version, publish, retire_others
 from donorlens.sources.tables import load_tables
 
 log = logging.getLogger(__name__)
@@ -150,6 +151,38 @@ def response_by_solicitations(spark: SparkSession, source: str, as_of=AS_OF) ->
                     (F.col("responders") / F.col("targets")).alias("response_rate")))
 
 
+def solicitation_fatigue(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    """Response rate of training targets by solicitations in the last twelve months and five years.
+
+    One row per pair of counts, and per value of either count over all values of the
+    other (null), to see whether more mail lowers response.
+    """
+    t = _t(spark, source, "targets", "actions")
+    sent = F.col("action_date")
+    counts = (t.actions.where(F.col("campaign_id").isNotNull() & (sent <= as_date(as_of))).groupBy("contact_id")
+              .agg(*(F.count_if(sent > F.add_months(as_date(as_of), -months)).alias(name)
+                     for name, months in (("solicitations_12m", 12), ("solicitations_5y", 60)))))
+    train = t.targets.where(F.col("calibration") == 1).join(counts, "contact_id", "left").fillna(
+        0, ["solicitations_12m", "solicitations_5y"])
+    sets = [[F.col("solicitations_12m"), F.col("solicitations_5y")], [F.col("solicitations_12m")], [F.col("solicitations_5y")]]
+    return (train.groupingSets(sets, "solicitations_12m", "solicitations_5y")
+            .agg(F.count(F.lit(1)).alias("targets"), F.count_if(F.col("donation") == 1).alias("responders"))
+            .withColumn("response_rate", F.col("responders") / F.col("targets")))
+
+
+SOLICITATION_FATIGUE_SQL = """
+with s as (select t.contact_id, any_value(t.donation) as donation,
+                  count(*) filter (where a.action_date > date '2017-06-26') as solicitations_12m,
+                  count(*) filter (where a.action_date > date '2013-06-26') as solicitations_5y
+           from targets t left join actions a on a.contact_id = t.contact_id and a.campaign_id is not null
+                and a.action_date <= date '2018-06-26'
+           where t.calibration = 1 group by t.contact_id)
+select solicitations_12m, solicitations_5y, count(*) as targets, count(*) filter (where donation = 1) as responders,
+       (count(*) filter (where donation = 1)) / count(*) as response_rate
+from s group by grouping sets ((solicitations_12m, solicitations_5y), (solicitations_12m), (solicitations_5y))
+"""
+
+
 # -------------------------------------------------------- ranking reports
 
 def _stand_in_scores(spark, source, as_of=AS_OF) -> DataFrame:
@@ -307,6 +340,31 @@ def predicted_gift_amount(spark: SparkSession, source: str) -> DataFrame:
     return M.score_amount(model, rows)
 
 
+def amount_model_validation(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+    """Error of the gift-size model on the gifts it was fitted on and on gifts held out of the fit."""
+    model, feats = _amount_model(spark, source)
+    positive = (F.col("targetamount") > 0) & (F.col("avgamount") > 0) & (F.col("maxamount") > 0)
+    donors = feats.where((F.col("calibration") == 1) & (F.col("donation") == 1) & positive)
+    rows = donors.join(fold_assignment(spark, source, k), "contact_id").select(
+        "fold", "targetamount", "avgamount", "maxamount").persist()
+    parts = [M.score_amount(model, rows, out="predicted").withColumn("method", F.lit("in_sample"))]
+    for fold in range(1, k + 1):
+        fitted = M.fit_amount(rows.where(F.col("fold") != fold))
+        parts.append(M.score_amount(fitted, rows.where(F.col("fold") == fold), out="predicted")
+                     .withColumn("method", F.lit("out_of_fold")))
+    error = F.col("predicted") - F.col("targetamount")
+    found = reduce(DataFrame.union, parts).where(F.col("predicted").isNotNull()).groupBy("method").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.sqrt(F.avg(F.pow(F.log("predicted") - F.log("targetamount"), 2))).alias("rmse_log"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"), F.avg("targetamount").alias("mean_gift"),
+        F.avg("predicted").alias("mean_predicted")).collect()
+    rows.unpersist()
+    by_method = {r.method: tuple(r) for r in found}
+    return spark.createDataFrame(
+        [by_method.get(m, (m, 0, None, None, None, None)) for m in ("in_sample", "out_of_fold")],
+        "method string, donors bigint, rmse_log double, mean_absolute_error double, mean_gift double, mean_predicted double")
+
+
 # ------------------------------------------------------------- flagship
 
 def score_campaign(spark: SparkSession, source: str, as_of=AS_OF, threshold=THRESHOLD,
@@ -344,6 +402,7 @@ def export_decisions(decisions: DataFrame, folder: str) -> str:
     path = new_version(folder)
     (decisions.select("contact_id", "solicit").write
      .option("sep", "\t").option("header", True).option("nullValue", "NA").csv(path))
+    retire_others(decisions.sparkSession, path)
     return path
 
 

@@ -89,9 +89,10 @@ def giver_traits(acts: DataFrame, contacts: DataFrame, as_of=AS_OF) -> DataFrame
     no amount-derived trait is a feature, so the label does not leak.
     """
     s = L.repeat_summary(acts, as_of).select("contact_id", "avgamount")
-    summary = G.contact_gift_summary(acts, as_of, until=as_of).select("contact_id", "last_act_date",
+    gifts = G.distinct_gifts(acts, until=as_of)
+    summary = G.contact_gift_summary(acts, as_of, gifts=gifts).select("contact_id", "last_act_date",
                                                                       "frequency", "nb_pa")
-    latest = G.latest_payment(acts, until=as_of)
+    latest = G.latest_payment(acts, gifts=gifts)
     c = contacts.select(F.col("id").alias("contact_id"), "zip_code", "prefix_id", F.lit(True).alias("known"))
     j = s.join(summary, "contact_id").join(latest, "contact_id", "left").join(c, "contact_id", "left")
     return j.select(

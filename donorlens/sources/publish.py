@@ -1,10 +1,10 @@
 """Versioned table outputs: a rerun publishes a new version, never appends.
 
 Each write goes to a fresh ``v=<time>-<tag>`` folder below the table
-folder, and readers take the newest complete version (one holding
-``_SUCCESS``).  Nothing is deleted, so a rerun replaces what readers see
-without removing files it did not make, and a job stopped half-way leaves
-the previous version in place.
+folder.  Once it is complete, earlier versions are renamed to ``_old-...``,
+which Spark's readers skip: reading the table folder gives the last run's
+rows only.  Nothing is deleted, and a job stopped half-way leaves the
+previous version in place.
 """
 
 from __future__ import annotations
@@ -30,9 +30,22 @@ def publish(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the table at ``folder``; return its path."""
     path = new_version(folder)
     df.write.format(fmt).save(path)
+    retire_others(df.sparkSession, path)
     return path
 
 
+def retire_others(spark: SparkSession, path: str) -> None:
+    """Hide all other versions beside the one at ``path`` from readers of the table folder."""
+    jvm = spark.sparkContext._jvm
+    kept = jvm.org.apache.hadoop.fs.Path(path)
+    folder = kept.getParent()
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name != kept.getName():
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, f"_old-{name[2:]}"))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version below ``folder``, or None."""
     jvm = spark.sparkContext._jvm

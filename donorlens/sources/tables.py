@@ -7,6 +7,7 @@ silently producing nulls further down the plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,9 @@ KEY_COLUMNS = {
 }
 
 
+FOOTER_THREADS = 16
+
+
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
@@ -97,14 +101,19 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table from ``source/<name>.parquet`` with its declared schema.
 
-    The file's own schema is checked first (a cheap footer read), then the
-    declared schema is applied so the plan never depends on inference.
+    The schema of every file is checked first (footer reads, in parallel), so
+    a part that lacks a column cannot pass as nulls; then the declared schema is
+    applied, so the plan never depends on inference.
     """
     declared = SCHEMAS[name]
-    path = table_path(source, name)
-    found = spark.read.parquet(path).schema
-    _check_schema(name, found, declared)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(table_path(source, name))
+
+    def check(file: str) -> None:
+        _check_schema(name, spark.read.parquet(file).schema, declared)
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        list(pool.map(check, table.inputFiles()))
+    return table
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str,

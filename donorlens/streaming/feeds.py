@@ -4,9 +4,9 @@ Feeds are folders of Parquet files read with their declared schema.  Each
 job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it left off:
 
-* copies of a gift are removed with ``dropDuplicatesWithinWatermark`` on
-  the gift id, watermarked on the recording time (copies share it), so the
-  de-duplication state only spans the watermark delay;
+* copies of a gift are removed by gift id, however late they or the gift
+  arrive; the ids seen so far live in the state store (on disk with RocksDB,
+  which ``build_session`` sets);
 * running aggregates live in the state store (update mode); each batch
   appends only its changed keys as a changelog segment named after the
   batch, and a batch replayed after a stop finds its segment committed and
@@ -27,9 +27,6 @@ from donorlens.sources.publish import job_root
 from donorlens.sources.tables import SCHEMAS
 
 ACTS_COLUMNS = [f.name for f in SCHEMAS["acts"].fields]
-# Copies of a gift share their recording time; feed files arrive in recording
-# order, so state for an id is kept only this long after it was recorded.
-DEDUP_DELAY = "30 days"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str = "*.parquet",
@@ -41,9 +38,20 @@ def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str = "*.
     return reader.parquet(folder)
 
 
-def unique_gifts(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def table_feed(spark: SparkSession, source: str, table: str, file_glob: str | None = None) -> DataFrame:
+    """Stream a table stored as ``<table>.parquet``, a single file or a folder of part files.
+
+    ``file_glob`` instead picks files of ``source`` itself.
+    """
+    if file_glob:
+        return read_feed(spark, source, table, file_glob)
+    # The streaming reader takes a file only through a pattern; this one matches just the table.
+    return read_feed(spark, f"{source.rstrip('/')}/{table}.parque[t]", table)
+
+
+def unique_gifts(feed: DataFrame) -> DataFrame:
     """Gift rows with copies removed (first arrival kept), type code upper-cased."""
-    deduped = feed.withWatermark("entered_at", delay).dropDuplicatesWithinWatermark(["id"])
+    deduped = feed.dropDuplicates(["id"])
     return deduped.select(*[F.upper("act_type_id").alias(c) if c == "act_type_id" else F.col(c)
                             for c in ACTS_COLUMNS])
 
@@ -162,7 +170,7 @@ def maybe_snapshot(spark: SparkSession, folder: str, keys: list[str], schema: st
 
 # Layout of the state and result folders; a change of layout starts from new folders
 # instead of resuming from state written in another layout.
-STATE_LAYOUT = "changelog-1"
+STATE_LAYOUT = "changelog-2"
 
 
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -176,16 +184,11 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _source(source: str, file_glob: str | None, table: str) -> str:
-    return file_glob or f"{table}.parquet"
-
-
 # ---------------------------------------------------------------- gift ingest
 
-def start_gift_ingest(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                      delay: str = DEDUP_DELAY) -> StreamingQuery:
+def start_gift_ingest(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new gift id once to the Parquet gift table at ``table``."""
-    writer = (unique_gifts(feed, delay).writeStream.format("parquet").option("path", table)
+    writer = (unique_gifts(feed).writeStream.format("parquet").option("path", table)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -195,7 +198,7 @@ def streaming_gift_ingest(spark: SparkSession, source: str, file_glob: str | Non
                           output: str | None = None) -> DataFrame:
     """Load the gift feed into a de-duplicated gift table that survives restarts."""
     root = output or _job_folder(spark, "streaming_gift_ingest", source)
-    feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
+    feed = table_feed(spark, source, "acts", file_glob)
     _run(start_gift_ingest(feed, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(SCHEMAS["acts"]).parquet(f"{root}/table")
 
@@ -230,7 +233,7 @@ def streaming_contact_totals(spark: SparkSession, source: str, file_glob: str |
                              output: str | None = None) -> DataFrame:
     """Running per-person giving totals, final after the whole feed is read."""
     root = output or _job_folder(spark, "streaming_contact_totals", source)
-    feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
+    feed = table_feed(spark, source, "acts", file_glob)
     _run(start_contact_totals(feed, f"{root}/table", f"{root}/checkpoint"))
     maybe_snapshot(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
     return read_changelog(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
@@ -256,7 +259,7 @@ def streaming_daily_gifts(spark: SparkSession, source: str, file_glob: str | Non
                           output: str | None = None) -> DataFrame:
     """Daily gift counts and amounts by gift date, final after the whole feed is read."""
     root = output or _job_folder(spark, "streaming_daily_gifts", source)
-    feed = read_feed(spark, source, "acts", _source(source, file_glob, "acts"))
+    feed = table_feed(spark, source, "acts", file_glob)
     _run(start_daily_gifts(feed, f"{root}/table", f"{root}/checkpoint"))
     maybe_snapshot(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
     return read_changelog(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
@@ -290,7 +293,7 @@ def streaming_solicitation_counts(spark: SparkSession, source: str, file_glob: s
                                   output: str | None = None) -> DataFrame:
     """Solicitations and people reached per campaign and channel from the feed."""
     root = output or _job_folder(spark, "streaming_solicitation_counts", source)
-    feed = read_feed(spark, source, "actions", _source(source, file_glob, "actions"))
+    feed = table_feed(spark, source, "actions", file_glob)
     _run(start_solicitation_counts(feed, f"{root}/pairs", f"{root}/checkpoint"))
     maybe_snapshot(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA)
     return solicitation_totals(read_changelog(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA))

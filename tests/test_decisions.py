@@ -1,7 +1,6 @@
 """Expected value, the solicit flag and the tab-separated export."""
 
 import glob
-import os
 
 import pytest
 
@@ -38,6 +37,8 @@ def test_flagship_scores_and_exports(spark, sf001, tmp_path):
     body = [ln.split("\t") for ln in lines if not ln.startswith("contact_id")]
     exported = {int(a): (None if b == "NA" else int(b)) for a, b in body}
     assert exported == {r["contact_id"]: r["solicit"] for r in rows}
-    # a rerun publishes a new version instead of appending
+    # after a rerun, the output folders hold that run's rows only
     C.score_campaign(spark, sf001, output=str(tmp_path / "job"))
-    assert len(os.listdir(tmp_path / "job" / "decisions")) == 2
+    assert spark.read.parquet(str(tmp_path / "job" / "scores")).count() == len(rows)
+    stored = spark.read.option("sep", "\t").option("header", True).csv(str(tmp_path / "job" / "decisions"))
+    assert stored.count() == len(rows)

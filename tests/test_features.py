@@ -126,3 +126,12 @@ def test_title_gender(spark, title, gender):
     contacts = _df(spark, "contacts", [(1, title, None)])
     out = {r["contact_id"]: r["prefix_cat"] for r in FT.contact_gender(targets, contacts).collect()}
     assert out == {1: gender, 2: None}
+
+
+def test_indicators_tell_any_levels_apart(spark):
+    codes = ["CH", "ch", "C.H", "A B", "A_B", "`"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(codes)] + [(9, None)], "contact_id int, pay_met string")
+    encoded, names = FT.one_hot(df, {"pay_met": sorted(codes)})
+    assert len({n.lower() for n in names}) == len(codes)
+    for row in encoded.collect():
+        assert [row[n] for n in names] == [int(row.pay_met == c) if row.pay_met else None for c in sorted(codes)]

@@ -89,3 +89,22 @@ def test_accuracy_report_against_pair_count(spark):
     assert r["auc"] == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
     loss = -sum(y * math.log(p) + (1 - y) * math.log(1 - p) for _, p, y in data[:300]) / 300
     assert r["log_loss"] == pytest.approx(loss, rel=1e-12)
+
+
+def test_held_out_gift_error_matches_numpy(spark, sf01):
+    import numpy as np
+    from donorlens.plans import campaign
+
+    rows = campaign.amount_features(spark, sf01).join(campaign.fold_assignment(spark, sf01), "contact_id").toPandas()
+    rows = rows[(rows.targetamount > 0) & (rows.avgamount > 0) & (rows.maxamount > 0)]
+    x = np.column_stack([np.ones(len(rows)), np.log(rows.avgamount), np.log(rows.maxamount)])
+    y, held = np.log(rows.targetamount.to_numpy()), np.zeros(len(rows))
+    for fold in range(1, 6):
+        out = rows.fold.to_numpy() == fold
+        held[out] = x[out] @ np.linalg.lstsq(x[~out], y[~out], rcond=None)[0]
+    inside = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    got = {r.method: r for r in campaign.amount_model_validation(spark, sf01).collect()}
+    for method, predicted in (("in_sample", inside), ("out_of_fold", held)):
+        assert got[method].donors == len(rows)
+        assert abs(got[method].rmse_log - np.sqrt(np.mean((predicted - y) ** 2))) < 1e-6
+        assert abs(got[method].mean_predicted - np.exp(predicted).mean()) < 1e-6

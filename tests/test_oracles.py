@@ -16,6 +16,7 @@ CASES = [
     ("lift_table", campaign.lift_table, ref.LIFT_TABLE_SQL),
     ("expected_value_decisions", campaign.expected_value_decisions, ref.EXPECTED_VALUE_DECISIONS_SQL),
     ("response_by_solicitations", campaign.response_by_solicitations, ref.RESPONSE_BY_SOLICITATIONS_SQL),
+    ("solicitation_fatigue", campaign.solicitation_fatigue, campaign.SOLICITATION_FATIGUE_SQL),
     ("rfm_features", campaign.rfm_features, ref.RFM_FEATURES_SQL),
     ("rfm_backtest", campaign.rfm_backtest, ref.RFM_BACKTEST_SQL),
     ("latest_payment_method", campaign.latest_payment_method, ref.LATEST_PAYMENT_METHOD_SQL),

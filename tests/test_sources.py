@@ -1,6 +1,7 @@
 """Declared schemas, versioned outputs and free SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from donorlens.plans import audit
 from donorlens.sources import publish as P
@@ -17,11 +18,23 @@ def test_declared_schema_is_enforced(spark, sf001, tmp_path):
         read_table(spark, str(tmp_path / "bad"), "acts")
 
 
+def test_every_part_file_is_checked(spark, sf001, tmp_path):
+    acts = spark.read.parquet(f"{sf001}/acts.parquet").coalesce(1)
+    for case, bad in (("missing", acts.drop("campaign_id")), ("type", acts.withColumn("amount", acts["amount"].cast("string")))):
+        folder = str(tmp_path / case / "acts.parquet")
+        acts.write.parquet(folder)
+        assert read_table(spark, str(tmp_path / case), "acts").count() == acts.count()
+        bad.write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, str(tmp_path / case), "acts")
+
+
 def test_versions_replace_without_appending(spark, tmp_path):
     folder = str(tmp_path / "t")
     P.publish(spark.range(3), folder)
     P.publish(spark.range(5), folder)
     assert P.read_published(spark, folder).count() == 5
+    assert spark.read.parquet(folder).count() == 5
 
 
 def test_adhoc_sql(spark, sf001):
@@ -29,3 +42,21 @@ def test_adhoc_sql(spark, sf001):
     assert out.first()["n"] > 0
     t = load_tables(spark, sf001)
     assert {name for name, _ in t.items()} == {"contacts", "acts", "actions", "targets", "campaigns"}
+
+
+def test_ingest_splits_gifts_by_known_giver(spark, sf001, tmp_path):
+    # A third of the gifts belongs to one giver; another giver has no contact row.
+    acts = spark.read.parquet(f"{sf001}/acts.parquet")
+    acts = acts.withColumn("contact_id", F.when(F.col("id") % 3 == 0, 100).when(F.col("id") % 50 == 1, -5).otherwise(F.col("contact_id")))
+    acts.write.parquet(str(tmp_path / "acts.parquet"))
+    spark.read.parquet(f"{sf001}/contacts.parquet").write.parquet(str(tmp_path / "contacts.parquet"))
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        got = audit.acts_ingest(spark, str(tmp_path), output=out)
+    known = spark.read.parquet(f"{out}/gifts")
+    unknown = spark.read.parquet(f"{out}/quarantine")
+    ids = {r.id for r in spark.read.parquet(f"{sf001}/contacts.parquet").select("id").collect()}
+    givers = {r.id: r.contact_id for r in acts.select("id", "contact_id").distinct().collect()}
+    assert sorted(r.id for r in known.collect()) == sorted(i for i, c in givers.items() if c in ids)
+    assert sorted(r.id for r in unknown.collect()) == sorted(i for i, c in givers.items() if c not in ids)
+    assert got.count() == known.count()

@@ -105,3 +105,20 @@ def test_default_state_folder_resumes(spark, sf001):
     assert rows(feeds.streaming_daily_gifts(spark, sf001).collect()) == first
     gifts = feeds.streaming_gift_ingest(spark, sf001)
     assert gifts.count() == gifts.select("id").distinct().count()
+
+
+def test_a_folder_of_parts_gives_the_same_gifts_whatever_their_order(spark, sf001, tmp_path):
+    # The part recorded first arrives last, months behind the others.
+    parts = tmp_path / "acts.parquet"
+    parts.mkdir()
+    _write_feed(sf001, parts, 4)
+    first = parts / "part-000.parquet"
+    late = first.read_bytes()
+    first.rename(tmp_path / "held-back")
+    out = str(tmp_path / "out")
+    assert feeds.streaming_gift_ingest(spark, str(tmp_path), output=out).count() > 0
+    (parts / "part-late.parquet").write_bytes(late)
+    got = feeds.streaming_gift_ingest(spark, str(tmp_path), output=out)
+    assert rows(got.collect()) == rows(feeds.streaming_gift_ingest(spark, sf001, output=str(tmp_path / "single")).collect())
+    totals = feeds.streaming_contact_totals(spark, str(tmp_path), output=str(tmp_path / "totals"))
+    assert totals.selectExpr("sum(gifts)").first()[0] == got.count()
