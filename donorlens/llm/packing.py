@@ -50,7 +50,7 @@ class TextIds:
 
     In these vocabularies an id is also a merge's rank, which lets the faster
     merge routine of tiktoken stand in for ordinary text; texts that hold special
-    strings go to the tokenizer itself.
+    strings or endless white space go to the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -68,10 +68,14 @@ class TextIds:
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
-        if any(s in text for s in self.special):
+        ids = None
+        if not any(s in text for s in self.special):
+            try:
+                ids = self.merges.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # its pattern search gives up on runs of over a million white spaces
+                pass
+        if ids is None:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.merges.encode_to_numpy(text, disallowed_special=())
         return np.asarray(ids, dtype="<u4").tobytes()
 
 

@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
     slim = slim.withColumn("digest", F.sha2("html", 256))
     first = slim.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"))
     marked = slim.join(first, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "html", "digest", F.coalesce("first", "page_id").alias("first"))
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, folder = filesystem(root)
@@ -79,7 +79,7 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                refers_to = None if pd.isna(r.refers_to) else int(r.refers_to)
+                refers_to = None if r.first == r.page_id else r.first
                 data = record_bytes(r.page_id, r.url, r.digest, refers_to, r.html.encode())
                 if out is None:
                     files.create_dir(folder, recursive=True)
@@ -88,7 +88,8 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
                 rows.append((r.page_id, r.url, r.digest, "response" if refers_to is None else "revisit", refers_to,
                              name, offset, len(data)))
                 offset += len(data)
-            index = pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
+            # Whole numbers beside nulls would turn into floats, which cannot hold every id.
+            index = pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")], dtype=object)
             yield index.astype({"refers_to": "Int64"})
         if out is not None:
             out.close()
@@ -124,7 +125,7 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
                     for first, last, start, end in byte_ranges(spans):
                         data = source.read_at(end - start, start)
                         rows = [parse_record(data[o - start:o - start + n]) for o, n in spans[first:last + 1]]
-                        yield pd.DataFrame(rows).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, dtype=object).astype({"refers_to": "Int64"})
 
     block = F.floor(F.col("offset") / READ_BLOCK)
     chosen = index.select("file", "offset", "length").repartition("file", block).sortWithinPartitions("file", "offset")
