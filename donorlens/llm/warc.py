@@ -128,7 +128,9 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
                         yield pd.DataFrame(rows, dtype=object).astype({"refers_to": "Int64"})
 
     block = F.floor(F.col("offset") / READ_BLOCK)
-    chosen = index.select("file", "offset", "length").repartition("file", block).sortWithinPartitions("file", "offset")
+    # A stated number of partitions: Spark would join them by the size of the index, not of the records.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = index.select("file", "offset", "length").repartition(tasks, "file", block).sortWithinPartitions("file", "offset")
     return chosen.mapInPandas(read, RECORD_SCHEMA)
 
 
