@@ -32,7 +32,7 @@ UNPADDED = (1024, 512, 256)
 SHORT_SEQUENCE = 2
 CHUNK_TOKENS = 256 * SEQUENCE_TOKENS
 CARRIED_SEQUENCES = 8
-OUTPUT_ROWS = 20_000
+OUTPUT_ROWS = 2_000  # at most 16 MB of ids
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
