@@ -287,19 +287,20 @@ def overfit_report(spark: SparkSession, source: str, as_of=AS_OF, k: int = 2000)
     return _overfit(_design(spark, source, as_of), k)
 
 
-def propensity_model_validation(spark: SparkSession, source: str, as_of=AS_OF,
-                                k: int = 2000) -> DataFrame:
+def propensity_model_validation(spark: SparkSession, source: str, as_of=AS_OF, k: int = 2000,
+                                output: str | None = None) -> DataFrame:
     """Validate the donation model: out-of-fold and in-sample precision, gain chart, lift.
 
-    Logs the precision report and gain-chart size; returns the lift table of
-    the in-sample probabilities.
+    Stores the tables ``precision``, ``gain_chart`` and ``lift`` under ``output`` (by
+    default the job folder below the session's checkpoint directory); a rerun replaces
+    them.  Returns the lift table of the in-sample probabilities.
     """
+    root = output or job_root(spark, "propensity_validation")
     design = _design(spark, source, as_of)
     ranked = R.rank_by_score(_in_sample(design), running=True)  # shared by all three reports
-    report = _overfit(design, k, ins=ranked).collect()
-    log.info("precision at %d: %s", k, {r["method"]: r["precision"] for r in report})
-    log.info("gain chart rows: %d", R.gain_chart_from(ranked).count())
-    return R.lift_table(ranked)
+    publish(_overfit(design, k, ins=ranked), f"{root}/precision")
+    publish(R.gain_chart_from(ranked), f"{root}/gain_chart")
+    return spark.read.parquet(publish(R.lift_table(ranked), f"{root}/lift"))
 
 
 def rf_propensity(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:

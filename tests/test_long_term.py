@@ -56,8 +56,13 @@ def test_rf_propensity_matches_newton(spark, sf01):
     assert all(got[c] is None for c in bad)
 
 
-def test_validation_lift_table(spark, sf001):
-    lift = {r["q"]: r for r in C.propensity_model_validation(spark, sf001).collect()}
+def test_validation_tables(spark, sf001, tmp_path):
+    folder = str(tmp_path / "validation")
+    lift = {r["q"]: r for r in C.propensity_model_validation(spark, sf001, k=50, output=folder).collect()}
+    precision = spark.read.parquet(f"{folder}/precision").collect()
+    assert {r["method"] for r in precision} == {"out_of_fold", "in_sample"}
+    assert all(0 <= r["precision"] <= 1 for r in precision)
+    assert spark.read.parquet(f"{folder}/gain_chart").count() > 0
     assert sorted(lift) == [0.01, 0.05, 0.10, 0.25]
     tr = load_tables(spark, sf001, ["targets"]).targets.where("calibration = 1")
     n, p = tr.count(), tr.where("donation = 1").count()
