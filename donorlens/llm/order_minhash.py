@@ -16,8 +16,8 @@ from donorlens.llm.columns import let
 
 WORDS = 3
 TUPLE = 2
-BIN_BITS = 5
-HASH_BITS = 30
+BIN_BITS = 7  # with few bins, half-edited texts can agree on none, like unrelated ones
+HASH_BITS = 28
 PLACE_BITS = 28  # of a run's position; longer texts than 268 million words do not fit in a string
 _PLACE = (1 << PLACE_BITS) - 1
 _UNUSED = 64 - BIN_BITS - HASH_BITS

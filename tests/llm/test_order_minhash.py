@@ -19,7 +19,7 @@ def by_hand(text):
     for place, run in enumerate(runs):
         seen[run >> 29] = n = seen.get(run >> 29, 0) + 1
         h = xxhash.xxh64_intdigest(n.to_bytes(4, "little"), java_hash([run >> 29]))
-        bins.setdefault(h >> 59, []).append((h >> 29, place))
+        bins.setdefault(h >> 57, []).append((h >> 29, place))
     return [b << 32 | java_hash([runs[p] for p in sorted(p for _, p in sorted(found)[:2])]) >> 32
             for b, found in sorted(bins.items())]
 
@@ -46,3 +46,12 @@ def test_likeness_falls_with_edits_and_reordering(spark):
     assert 0 < near["half"] < near["one"] and near["swapped"] < near["one"]
     empty = spark.sql("select array(cast(null as string)) x").select(likeness(signature(F.lit("")), signature(F.lit(" "))), as_hex(signature(F.lit("a"))))
     assert empty.first()[0] == 1 and len(empty.first()[1]) == 10
+
+
+def test_half_edited_texts_stay_above_unrelated_ones(spark):
+    rows = [(" ".join(f"a{i}_{k}" for k in range(200)), " ".join(f"{'a' if k < 100 else 'b'}{i}_{k}" for k in range(200)),
+             " ".join(f"c{i}_{k}" for k in range(200))) for i in range(2000)]
+    a, half, other = (signature(F.col(c)) for c in ("a", "half", "other"))
+    near = spark.createDataFrame(rows, "a string, half string, other string").repartition(8).select(
+        likeness(a, half).alias("half"), likeness(a, other).alias("other"))
+    assert near.where("half <= other").count() == 0
