@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from donorlens.llm.sampling import distinct_sample
+
 UNKNOWN = "und"
 WINDOW, HIDDEN, BATCH = 64, 8, 2048
 SAMPLE_DOCS, SAMPLE_CHARS = 1200, 640
@@ -159,24 +161,20 @@ def document_probabilities(network: ByteNetwork, texts: list[bytes]) -> np.ndarr
 def train_network(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
     """Train on documents with a text and a language.
 
-    At most 1200 documents per language are collected, chosen by a hash of the text, and at most 640
-    characters from the middle of each.  Without any such document the network has no language and
+    At most 1200 distinct texts per language are used, chosen by a hash, and at most 640 characters
+    from the middle of each.  Without any such document the network has no language and
     every prediction is ``und``.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+        F.col(lang_col).alias("group"), F.col(text_col).alias("text"))
+    begin = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2)).cast("int")
+    rows = distinct_sample(usable, SAMPLE_DOCS, F.substring("text", begin, F.lit(SAMPLE_CHARS))).toPandas()
+    rows = rows.sort_values(["group", "place"]).groupby("group").head(SAMPLE_DOCS)
+    languages = sorted(rows.group.unique())
     if not languages:
         return ByteNetwork([])
-    share = F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1.0, SAMPLE_DOCS / n))))
-    picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) <= share[F.col("lang")])
-    begin = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2)).cast("int")
-    rows = picked.select("lang", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text")).orderBy("lang", "text").limit(
-        2 * SAMPLE_DOCS * len(languages)).toPandas()
-    rows = rows.groupby("lang").head(SAMPLE_DOCS)
     x, owner, filled = windows([t.encode() for t in rows.text])
-    language = rows.lang.map({k: i for i, k in enumerate(languages)}).to_numpy()[owner]
+    language = rows.group.map({k: i for i, k in enumerate(languages)}).to_numpy()[owner]
     full = (filled == WINDOW) | ~np.isin(language, language[filled == WINDOW])
     return ByteNetwork.initial(languages).fit(np.ascontiguousarray(x[full].T), language[full])
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.columns import let, running_sums
+from donorlens.llm.sampling import distinct_sample
 
 VALUE = "[A-Za-z0-9+/_.=-]"
 # kind: pattern, group whose length counts, least length
@@ -75,15 +76,15 @@ def _character_class(code: int) -> tuple[int, int]:
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Labelled sample ``value, random`` built from a bounded sample of documents.
+    """Labelled sample ``value, random`` built from a bounded sample of distinct documents.
 
     Random strings are digests of the sampled texts in Base64, its upper case and
     hexadecimal writing.  Ordinary strings are the
     documents' words joined the way identifiers, paths and numbered names are, and
     a list of common ones.
     """
-    sample = (docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("t")).where("t is not null")
-              .orderBy(F.xxhash64("t"), "t").limit(max_docs))
+    texts = docs.select(F.lit("").alias("group"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).where("text is not null")
+    sample = distinct_sample(texts, max_docs, F.col("text")).orderBy("place", "text").limit(max_docs).select(F.col("text").alias("t"))
     words = F.expr(r"filter(split(t, '[^A-Za-z0-9]+'), w -> w != '' and not w rlike '[0-9a-fA-F]{16,}|AKIA')")
     groups = F.expr(f"transform(sequence(0, size(w) div {NAME_WORDS} - 1), i -> slice(w, i * {NAME_WORDS} + 1, {NAME_WORDS}))")
     digest = F.sha2(F.concat("t", F.col("salt").cast("string")), 256)
