@@ -43,6 +43,7 @@ include/linux/kernel node_modules/react/index build/output/release docs/getting-
 DEFAULT_BUFFER_SIZE MAX_CONNECTION_TIMEOUT LOG_LEVEL_WARNING customer_order_history total_amount_before_tax
 how-to-install-the-latest-version top-ten-places-to-visit-this-summer annual-report-2019-final-version
 2021-03-14T09-26-53 version-10-2-1-release-notes image-small-1024x768 chapter-12-section-4
+ACGTTGCAAGGCCTATCGACTTAGGAATTCCGCATGACTG
 """
 # One candidate in a million is taken to be a secret before its characters are seen.
 PRIOR_ODDS = 1e-6
@@ -126,7 +127,13 @@ def train_character_models(samples: DataFrame) -> CharacterModels:
                 coarse = (follows[classes[a][0], classes[b][0]] + 1) / after / classes[b][1]
                 fine = counts.get((label, a * SYMBOLS + b), 0) / own if own else coarse
                 logs[label, a, b] = log((1 - COARSE) * fine + COARSE * coarse)
-    return CharacterModels(tuple(logs[True, a, b] - logs[False, a, b] for a in range(SYMBOLS) for b in range(SYMBOLS)))
+
+    def ratio(a: int, b: int) -> float:
+        """Repeated characters and rows of punctuation, as in drawn lines, never speak for a random string."""
+        found = logs[True, a, b] - logs[False, a, b]
+        return min(found, 0.0) if a == b or classes[a][0] == classes[b][0] == 3 else found
+
+    return CharacterModels(tuple(ratio(a, b) for a in range(SYMBOLS) for b in range(SYMBOLS)))
 
 
 def _spans(text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Column], Column],
@@ -161,7 +168,7 @@ def _found(text: Column, models: CharacterModels) -> dict[str, Column]:
     found = {}
     for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
         found[kind] = _spans(text, kind, rank, pattern, lambda v, n=least: F.length(v) >= n, group)
-    found[MODEL_KIND] = _spans(text, MODEL_KIND, len(PATTERNS), CANDIDATE, lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+    found[MODEL_KIND] = _spans(text, MODEL_KIND, len(PATTERNS), CANDIDATE, lambda v: v.rlike("[A-Za-z]")
                                & (models.score(v) > -log(PRIOR_ODDS)))
     return found
 
