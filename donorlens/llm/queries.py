@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import (
-    language_id, packing, personal_data, quality_forest, secret_scan, simhash_dedup, source_mixing, token_counts, warc,
+    language_id, packing, personal_data, quality_forest, secret_scan, simhash_dedup, source_mixing,
+    token_alignment, token_counts, warc,
 )
 from donorlens.session import checkpoint_root
 
@@ -77,3 +78,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts, digest and spans."""
     docs = _table(spark, sf_dir, "documents")
     return secret_scan.scan_secrets(docs, secret_scan.secret_models(docs))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common those matches are."""
+    return token_alignment.align_tokens(_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir),
+                                        tokenizer_file(PIECE_MODEL, tokenizer_dir))

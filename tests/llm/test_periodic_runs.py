@@ -56,5 +56,5 @@ def test_texts_are_whole_and_rows_are_kept(spark):
     assert got[1] == got[2] == got[3] == ([], "") and got[4] == ([], "one two")
     assert got[6] == ([(0, 300_000, 1)], "x")
     assert got[7] == ([(0, 30, 1)], "a b")  # only ASCII white space parts words
-    assert got[8] == ([(1, 27, 9)], "start " + line + "end")
+    assert got[8] == ([(1, 27, 9)], f"start {line.strip()} end")
     assert find_periodic_runs(docs.limit(0)).count() == 0
