@@ -20,50 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from donorlens.llm.stretches import Hashes, mixed, window_minima
+
 MIN_WORDS = 24
 MIN_REPEATS = 3
 DIRECT_PERIODS = MIN_WORDS // MIN_REPEATS  # runs of longer periods have at least MIN_WORDS words anyway
 CHUNK_WORDS = 500_000  # words handled at a time; a longer text makes a chunk of its own
 
-_BASE = 0x5851F42D4C957F2D
 _NONE = np.uint64(2**64 - 1)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Spread numbers over 64 bits."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-class Hashes:
-    """Hashes of any stretch of a sequence of numbers, from running sums modulo 2**64."""
-
-    def __init__(self, sequence: np.ndarray):
-        n = len(sequence) + 1
-        if len(_powers[0]) < n:
-            for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-                _powers[k] = np.full(n, base, np.uint64)
-                _powers[k][0] = 1
-                np.multiply.accumulate(_powers[k], out=_powers[k])
-        self.sums = np.zeros(n, np.uint64)
-        np.cumsum(_mixed(sequence.astype(np.uint64) + np.uint64(1)) * _powers[0][:n - 1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * _powers[1][start])
-
-    def of_all(self, length: int, n: int) -> np.ndarray:
-        """Hashes of all stretches of one length within the first ``n`` numbers."""
-        return _mixed((self.sums[length:n + 1] - self.sums[:n + 1 - length]) * _powers[1][:n + 1 - length])
-
-
-def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    span = 1
-    while span * 2 <= width:
-        values, span = np.minimum(values[:-span], values[span:]), span * 2
-    rest = width - span
-    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
 def _direct_runs(words: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +62,7 @@ def _proposed(hashes: Hashes, n: int, low: int, high: int, fast: np.ndarray) ->
     scale = 2 * low - high
     ids = hashes.of_all(scale, n)
     ids[fast[:len(ids)]] = _NONE
-    least = _window_minima(ids, scale + 1)
+    least = window_minima(ids, scale + 1)
     chosen = (least != _NONE) & ((least == ids[:len(least)]) | (least == ids[scale:scale + len(least)]))
     at = np.flatnonzero(chosen[:max(0, n + 1 - high)])
     context = hashes.of(at, at + high)
@@ -118,7 +82,7 @@ def runs_of_words(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     stream[begins[1:] - 1] = -1 - np.arange(len(texts))  # each text ends in a word that no other place has
     for i, begin, length in zip(by_length, begins, lengths):
         stream[begin:begin + length] = texts[i]
-    hashes = Hashes(stream)
+    hashes = Hashes(mixed(stream.astype(np.uint64)))
     shortest: dict[tuple[int, int], int] = {}  # a stretch also repeats with multiples of its period
 
     def add(start: np.ndarray, end: np.ndarray, period: np.ndarray) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import (
-    language_id, packing, personal_data, quality_forest, secret_scan, simhash_dedup, source_mixing,
+    language_id, packing, personal_data, quality_forest, repeated_bytes, secret_scan, simhash_dedup, source_mixing,
     token_alignment, token_counts, warc,
 )
 from donorlens.session import checkpoint_root
@@ -84,3 +84,11 @@ def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """How the tokens of two tokenizers match in every document, and how common those matches are."""
     return token_alignment.align_tokens(_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir),
                                         tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that occur more than once are gone."""
+    kept = repeated_bytes.remove_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

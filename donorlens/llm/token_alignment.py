@@ -12,6 +12,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from donorlens.llm.packing import text_ids
+from donorlens.llm.stretches import ranges
 from donorlens.session import checkpoint_root
 
 SPACE_MARK = "▁"
-CHUNK_CHARS = 1_000_000
-REMEMBERED_IDS = 2_000_000  # token ids in the keys of remembered windows, about 100 MB a worker
-SECOND = np.uint32(1 << 31)  # marks ids of the second tokenizer in a window's key
+CHUNK_CHARS = 300_000
+REMEMBERED_IDS = 1_500_000  # token ids in the keys of remembered windows, about 100 MB a worker
+SECOND = 1 << 31  # marks ids of the second tokenizer in a window's key
 PAIR_SHIFT = 20  # a pair of ids is one number: the first id in the upper bits
 BROADCAST_PAIRS = 2_000_000  # about 100 MB; larger pair tables are joined by a shuffle
 
@@ -41,13 +43,14 @@ class Aligner:
         self.byte_tokenizer = byte_tokenizer
         self.merges = text_ids(byte_tokenizer).merges
         self.model = SentencePieceProcessor(model_file=piece_model)
-        self.first = self.merges.token_byte_values()
-        order = [self.merges.encode_single_token(t) for t in self.first]
-        self.first = [t for _, t in sorted(zip(order, self.first))]
+        first = {self.merges.encode_single_token(t): t for t in self.merges.token_byte_values()}
         self.second = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                        for i, p in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
-        self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.first, self.second)]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.first, self.second)]
+        tokens = [first.get(i, b"") for i in range(max(first) + 1)], self.second
+        self.lengths = [np.array([len(t) for t in side]) for side in tokens]
+        self.spaced = [np.array([t[:1] == b" " for t in side]) for side in tokens]
+        # How ids are written within and at the end of a group, for either side.
+        self.written = [f"{i}{mark}" for side, marks in zip(tokens, (",|", ",;")) for i in range(len(side)) for mark in marks]
         self.forget()
 
     def forget(self) -> None:
@@ -56,52 +59,40 @@ class Aligner:
         self.texts: list[str] = []
         self.groups, self.links, self.link_ends = array("q"), array("q"), array("q", [0])
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both tokenizers, or none where they do not spell the text after a space."""
+    def encode(self, text: str) -> tuple[np.ndarray, list[int]]:
+        """Ids of both tokenizers, or none where the second does not spell the text after a space; the first always does."""
         spelled = " " + text
+        second = self.model.encode(text)
+        if b"".join(map(self.second.__getitem__, second)) != spelled.encode():
+            return np.empty(0, np.uint32), []
         try:
-            first = self.merges.encode_to_numpy(spelled, disallowed_special=()).tolist()
+            return self.merges.encode_to_numpy(spelled, disallowed_special=()), second
         except ValueError:  # its pattern search gives up on runs of over a million white spaces
             tokenizer = Tokenizer.from_file(self.byte_tokenizer)
             tokenizer.encode_special_tokens = True
-            first = tokenizer.encode(spelled, add_special_tokens=False).ids
-        second = self.model.encode(text)
-        spelled = spelled.encode()
-        same = (b"".join(map(self.first.__getitem__, first)) == spelled
-                and b"".join(map(self.second.__getitem__, second)) == spelled)
-        return (first, second) if same else ([], [])
-
-    def align(self, first: list[int], second: list[int]) -> tuple[str, int, list[int]]:
-        """The groups between shared ends as text, their number, and all overlapping pairs of one window."""
-        len_a, len_b = self.lengths
-        i = j = group_i = group_j = 0
-        end_a, end_b = len_a[first[0]], len_b[second[0]]
-        groups, links = [], []
-        while True:
-            links.append(first[i] << PAIR_SHIFT | second[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, first[group_i:i])) + "|" + ",".join(map(str, second[group_j:j])))
-                group_i, group_j = i, j
-                if i == len(first):
-                    return ";".join(groups), len(groups), links
-            if step_a:
-                end_a += len_a[first[i]]
-            if step_b:
-                end_b += len_b[second[j]]
-
-    def remember(self, key: bytes) -> int:
-        ids = np.frombuffer(key, dtype=np.uint32)
-        split = int(np.argmax(ids >= SECOND))
-        text, groups, links = self.align(ids[:split].tolist(), (ids[split:] ^ SECOND).tolist())
-        number = self.known[key] = len(self.texts)
-        self.known_ids += len(ids)
-        self.texts.append(text)
-        self.groups.append(groups)
-        self.links.extend(links)
-        self.link_ends.append(len(self.links))
-        return number
+            return np.array(tokenizer.encode(spelled, add_special_tokens=False).ids, np.uint32), second
+
+    def align(self, first: np.ndarray, second: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> None:
+        """Align new windows, given one after the other, and remember their groups and links."""
+        end_a, end_b = np.cumsum(self.lengths[0][first]), np.cumsum(self.lengths[1][second])
+        ends = np.union1d(end_a, end_b)  # every stretch between two ends is one pair of tokens
+        a, b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        shared = ends[(end_a[a] == ends) & (end_b[b] == ends)]
+        window_ends = end_a[np.cumsum(sizes_a) - 1]
+        self.link_ends.extend((len(self.links) + np.searchsorted(ends, window_ends) + 1).tolist())
+        self.links.frombytes((first[a] << PAIR_SHIFT | second[b]).tobytes())
+        self.groups.extend(np.diff(np.searchsorted(shared, window_ends) + 1, prepend=0).tolist())
+
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        after_a, after_b = np.searchsorted(end_a, shared) + 1, np.searchsorted(end_b, shared) + 1
+        codes = np.empty(len(first) + len(second), np.int64)
+        codes[np.arange(len(first)) + np.concatenate([[0], after_b])[group_a]] = 2 * first + (shared[group_a] == end_a)
+        codes[np.arange(len(second)) + after_a[group_b]] = (
+            2 * (len(self.lengths[0]) + second) + (shared[group_b] == end_b))
+        written = list(map(self.written.__getitem__, codes.tolist()))
+        cuts = np.concatenate([[0], np.cumsum(sizes_a + sizes_b)]).tolist()
+        self.texts.extend("".join(written[i:j]) for i, j in zip(cuts, cuts[1:]))
+        self.known_ids += len(written)
 
     def windows(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the remembered window and first token of every window of a stream of texts."""
@@ -113,32 +104,34 @@ class Aligner:
         _, at_a, at_b = np.intersect1d(starts[0][0], starts[1][0], assume_unique=True, return_indices=True)
         cut_a = np.append(starts[0][1][at_a], len(first))
         cut_b = np.append(starts[1][1][at_b], len(second))
+        sizes_a, sizes_b = np.diff(cut_a), np.diff(cut_b)
         # One stream in which every window's first ids are followed by its second ids.
         both = np.empty(len(first) + len(second), np.uint32)
-        both[np.arange(len(first)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = first
-        both[np.arange(len(second)) + np.repeat(cut_a[1:], np.diff(cut_b))] = second.astype(np.uint32) | SECOND
+        both[np.arange(len(first)) + np.repeat(cut_b[:-1], sizes_a)] = first
+        both[np.arange(len(second)) + np.repeat(cut_a[1:], sizes_b)] = second + SECOND
         raw, cuts = both.tobytes(), (4 * (cut_a + cut_b)).tolist()
-        known, remember = self.known, self.remember
-        numbers = []
-        for begin, end in zip(cuts, cuts[1:]):
-            key = raw[begin:end]
-            number = known.get(key)
-            numbers.append(remember(key) if number is None else number)
-        return np.array(numbers, dtype=np.int64), cut_a[:-1]
+        known, before = self.known, len(self.known)
+        numbers = np.array([known.setdefault(raw[i:j], len(known)) for i, j in zip(cuts, cuts[1:])], dtype=np.int64)
+        new, at = np.unique(numbers, return_index=True)
+        at = at[new >= before]
+        if len(at):
+            self.align(first[ranges(cut_a[at], sizes_a[at])], second[ranges(cut_b[at], sizes_b[at])], sizes_a[at], sizes_b[at])
+        return numbers, cut_a[:-1]
 
     def chunk(self, texts: list[str | None]) -> dict[str, object]:
         """Columns for some texts: token, group and link counts, digests and the distinct pairs of each text."""
         if self.known_ids > REMEMBERED_IDS:
             self.forget()
-        ids = [self.encode(t) if t else ([], []) for t in texts]
+        ids = [self.encode(t or "") for t in texts]
         n_a, n_b = (np.array([len(x[k]) for x in ids], dtype=np.int64) for k in (0, 1))
-        first, second = (np.array([i for x in ids for i in x[k]], dtype=np.int64) for k in (0, 1))
+        first = np.concatenate([x[0] for x in ids]).astype(np.int64)
+        second = np.fromiter(chain.from_iterable(x[1] for x in ids), np.int64, n_b.sum())
         numbers, at = self.windows(first, second)
         ends = np.searchsorted(at, np.cumsum(n_a))  # every text starts with a window of its own
         begins = np.concatenate([[0], ends[:-1]])
         texts_of = self.texts.__getitem__
         listed = numbers.tolist()
-        digests = [hashlib.sha256(";".join(map(texts_of, listed[b:e])).encode()).hexdigest() if e > b else ""
+        digests = [hashlib.sha256("".join(map(texts_of, listed[b:e]))[:-1].encode()).hexdigest() if e > b else ""
                    for b, e in zip(begins.tolist(), ends.tolist())]
 
         link_ends = np.array(self.link_ends)
@@ -147,8 +140,7 @@ class Aligner:
         used, times = np.unique(owner << 32 | numbers, return_counts=True)
         owner, used = used >> 32, used & 0xFFFFFFFF
         sizes = link_ends[used + 1] - link_ends[used]
-        place = np.arange(sizes.sum()) + np.repeat(link_ends[used] - np.cumsum(sizes) + sizes, sizes)
-        pairs = np.array(self.links, dtype=np.int64)[place]
+        pairs = np.array(self.links, dtype=np.int64)[ranges(link_ends[used], sizes)]
         order = np.lexsort((pairs, np.repeat(owner, sizes)))
         pairs, owner, times = pairs[order], np.repeat(owner, sizes)[order], np.repeat(times, sizes)[order]
         new = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])])[:len(pairs)])
