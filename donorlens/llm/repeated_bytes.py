@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from donorlens.llm.stretches import Hashes, mixed, ranges, window_minima
-from donorlens.session import checkpoint_root, shuffle_partitions
+from donorlens.session import checkpoint_root
 
 LENGTH = 200
 WINDOW = 100
@@ -303,14 +303,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     occurrences go, the first included; passages are looked up in the input, may overlap and
     never cross texts.  A null text counts as empty; texts shorter than ``LENGTH`` stay whole.
 
-    Blocks are stored once in the session's checkpoint folder, dealt out by number, so
-    answers reach them without moving the texts again.  ``crowded`` is the number of equal
-    anchors from which their passages are dealt out one by one, instead of being compared
-    in one task.
+    Blocks and the answers about their keys are stored in the session's checkpoint folder.
+    ``crowded`` is the number of equal anchors from which their passages are dealt out one
+    by one, instead of being compared in one task.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    blocks = text_blocks(docs, id_col, text_col).repartition(shuffle_partitions(spark), "block").checkpoint()
+    blocks = text_blocks(docs, id_col, text_col).checkpoint()
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     parts = total // PART_BYTES + 1
     message = StructType([StructField("block", LongType()), StructField("part", LongType()), StructField("sent", BinaryType())])
