@@ -8,11 +8,11 @@ windows that make up most text are aligned once and remembered by their token id
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ from donorlens.session import checkpoint_root
 
 SPACE_MARK = "▁"
 CHUNK_CHARS = 300_000
+CACHED_CHARS = 4_000_000  # of words whose ids are kept, about 150 MB a worker
+NO_IDS = np.empty(0, np.uint32)
+ADJACENT_SPACES = re.compile(r"\s\s")
 REMEMBERED_IDS = 1_500_000  # token ids in the keys of remembered windows, about 100 MB a worker
 SECOND = 1 << 31  # marks ids of the second tokenizer in a window's key
 PAIR_SHIFT = 20  # a pair of ids is one number: the first id in the upper bits
@@ -51,6 +54,10 @@ class Aligner:
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in tokens]
         # How ids are written within and at the end of a group, for either side.
         self.written = [f"{i}{mark}" for side, marks in zip(tokens, (",|", ",;")) for i in range(len(side)) for mark in marks]
+        # No piece reaches from one word or line into the next, so words can be encoded on their own.
+        self.separable = not any(b" " in t.lstrip(b" ") or b"\n" in t and len(t) > 1 for t in self.second)
+        self.words: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.word_chars = 0
         self.forget()
 
     def forget(self) -> None:
@@ -59,18 +66,49 @@ class Aligner:
         self.texts: list[str] = []
         self.groups, self.links, self.link_ends = array("q"), array("q"), array("q", [0])
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[int]]:
+    def spell(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers, or none where the second does not spell the text after a space; the first always does."""
-        spelled = " " + text
-        second = self.model.encode(text)
-        if b"".join(map(self.second.__getitem__, second)) != spelled.encode():
-            return np.empty(0, np.uint32), []
+        second, spelled = self.model.encode(text), " " + text
+        if not text or b"".join(map(self.second.__getitem__, second)) != spelled.encode():
+            return NO_IDS, NO_IDS
         try:
-            return self.merges.encode_to_numpy(spelled, disallowed_special=()), second
+            first = self.merges.encode_to_numpy(spelled, disallowed_special=())
         except ValueError:  # its pattern search gives up on runs of over a million white spaces
             tokenizer = Tokenizer.from_file(self.byte_tokenizer)
             tokenizer.encode_special_tokens = True
-            return np.array(tokenizer.encode(spelled, add_special_tokens=False).ids, np.uint32), second
+            first = np.array(tokenizer.encode(spelled, add_special_tokens=False).ids, np.uint32)
+        return first, np.array(second, np.uint32)
+
+    def learn(self, words: list[str]) -> bool:
+        """Encode new words in one text and keep the ids of each; false if the second tokenizer does not spell them."""
+        words = ["a", *words]
+        spelled = [w if w[0] == "\n" else " " + w for w in words]
+        ids = self.spell("".join(spelled)[1:])
+        if not len(ids[0]):
+            return False
+        ends = np.cumsum([len(w.encode()) for w in spelled])
+        for known, side, lengths in zip(self.words, ids, self.lengths):
+            cuts = (4 * np.searchsorted(np.cumsum(lengths[side]), ends) + 4).tolist()
+            raw = side.tobytes()
+            known.update(zip(words, (raw[i:j] for i, j in zip([0, *cuts], cuts))))
+        self.word_chars += sum(map(len, words))
+        return True
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both tokenizers for whole texts.
+
+        Where no two white spaces touch, both tokenizers treat every word with the space or
+        line feed before it on its own, so the ids of known words are put together.
+        """
+        if self.word_chars > CACHED_CHARS:
+            self.words, self.word_chars = ({}, {}), 0
+        split = [t.replace("\n", " \n").split(" ") if t and self.separable and SPACE_MARK not in t and not (
+            t[0].isspace() or t[-1].isspace() or ADJACENT_SPACES.search(t)) else None for t in texts]
+        new = set().union(*filter(None, split)).difference(self.words[0])
+        if new and not self.learn(list(new)):
+            split = [None] * len(texts)
+        return [tuple(np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for known in self.words)
+                if words else self.spell(t or "") for t, words in zip(texts, split)]
 
     def align(self, first: np.ndarray, second: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> None:
         """Align new windows, given one after the other, and remember their groups and links."""
@@ -122,10 +160,9 @@ class Aligner:
         """Columns for some texts: token, group and link counts, digests and the distinct pairs of each text."""
         if self.known_ids > REMEMBERED_IDS:
             self.forget()
-        ids = [self.encode(t or "") for t in texts]
+        ids = self.encode(texts)
         n_a, n_b = (np.array([len(x[k]) for x in ids], dtype=np.int64) for k in (0, 1))
-        first = np.concatenate([x[0] for x in ids]).astype(np.int64)
-        second = np.fromiter(chain.from_iterable(x[1] for x in ids), np.int64, n_b.sum())
+        first, second = (np.concatenate([x[k] for x in ids]).astype(np.int64) for k in (0, 1))
         numbers, at = self.windows(first, second)
         ends = np.searchsorted(at, np.cumsum(n_a))  # every text starts with a window of its own
         begins = np.concatenate([[0], ends[:-1]])

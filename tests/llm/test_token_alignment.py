@@ -56,8 +56,9 @@ def plain_alignment(texts):
 def test_alignment_matches_all_pairs(spark):
     rng = random.Random(4)
     parts = ["the ", "mill", " ", "  ", "\n", "über", "tion", "12", "3.5", "你好", "\U0001f600", "é", "▁", "<s>", "<|endoftext|>",
-             "\t", "Ġ", " ", "don't ", "http://a.b", "é", " of", "A", "\x00"]
-    texts = [None, "", " ", "▁", "the mill"] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(400)]
+             "\t", "Ġ", " ", "don't ", "http://a.b", "é", " of", "A", "\x00", "\r\n", "\u3000", "\u00a0", "the\nmill ", ".\n", "\x1c", "\u2028"]
+    texts = [None, "", " ", "▁", "the mill"] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(600)]
+    texts += [" ".join(rng.choice(parts).strip() or "x" for _ in range(rng.randint(1, 20))) for _ in range(300)]
     texts += texts[5:25]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("pairs", F.lit("clash"))
     got = {r[0]: tuple(r)[1:] for r in align_tokens(docs.repartition(3), BYTE_TOKENIZER, PIECE_MODEL).collect()}
