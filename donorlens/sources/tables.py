@@ -73,7 +73,7 @@ KEY_COLUMNS = {
 }
 
 
-FOOTER_THREADS = 16
+FOOTER_THREADS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -98,21 +98,38 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def _one_of_each_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for every different Parquet schema among ``files``.
+
+    Reads the footers only, many at a time and without starting a Spark job.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    # Looking up a class costs several calls, so it is done once.
+    uri, path, hadoop_file = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path, jvm.org.apache.parquet.hadoop.util.HadoopInputFile
+    open_footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.open
+
+    def schema_of(file: str) -> str:
+        reader = open_footer(hadoop_file.fromPath(path(uri(file)), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        return list(dict(zip(pool.map(schema_of, files), files)).values())
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table from ``source/<name>.parquet`` with its declared schema.
 
-    The schema of every file is checked first (footer reads, in parallel), so
-    a part that lacks a column cannot pass as nulls; then the declared schema is
-    applied, so the plan never depends on inference.
+    The schema of every part file is checked first, so a part that lacks a column
+    cannot pass as nulls; then the declared schema is applied, so the plan never
+    depends on inference.
     """
     declared = SCHEMAS[name]
     table = spark.read.schema(declared).parquet(table_path(source, name))
-
-    def check(file: str) -> None:
+    for file in _one_of_each_schema(spark, table.inputFiles()):
         _check_schema(name, spark.read.parquet(file).schema, declared)
-
-    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
-        list(pool.map(check, table.inputFiles()))
     return table
 
 

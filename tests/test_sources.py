@@ -29,6 +29,17 @@ def test_every_part_file_is_checked(spark, sf001, tmp_path):
             read_table(spark, str(tmp_path / case), "acts")
 
 
+def test_many_part_files_start_one_job(spark, tmp_path):
+    spark.range(0, 300, numPartitions=60).selectExpr(
+        "id as contact_id", "1 as calibration", "0 as donation", "cast(null as double) as amount"
+    ).write.parquet(str(tmp_path / "targets.parquet"))
+    spark.sparkContext.setJobGroup("load", "load a table of many files")
+    table = read_table(spark, str(tmp_path), "targets")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("load")) == 1
+    spark.sparkContext.setJobGroup("rest", "")
+    assert table.count() == 300
+
+
 def test_versions_replace_without_appending(spark, tmp_path):
     folder = str(tmp_path / "t")
     P.publish(spark.range(3), folder)
