@@ -13,7 +13,9 @@ from __future__ import annotations
 import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -29,10 +31,15 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Propensity:
-    """A fitted donation model and the model columns it uses, in order."""
+    """A fitted donation model and the model columns it uses, in order.
+
+    ``limits`` holds the probability of rows in a category level whose fitting rows
+    all agree: 0 without donors, 1 with donors only.
+    """
 
     model: GeneralizedLinearRegressionModel
     columns: list[str]
+    limits: dict[str, float] = field(default_factory=dict)
 
 
 def _assembled(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,26 +52,49 @@ def _assembled(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.drop(*tmp)
 
 
+def settled_levels(train: DataFrame, label: str, groups: dict[str, list[str]] | None) -> dict[str, float]:
+    """Category levels whose rows have no donors or only donors, with their probability.
+
+    The likelihood rises for ever as such a level's coefficient grows, so its rows tend to
+    0 or 1 and stop mattering to the rest of the fit.  Without them, other levels may turn
+    out the same way, so the search repeats until none is left.
+    """
+    limits: dict[str, float] = {}
+    rows = train
+    while left := [c for members in (groups or {}).values() for c in members if c not in limits]:
+        sums = rows.agg(F.count(label).alias("n"), F.sum(label).alias("donors"),
+                        *[F.sum(c).alias(f"n{i}") for i, c in enumerate(left)],
+                        *[F.sum(F.col(c) * F.col(label)).alias(f"d{i}") for i, c in enumerate(left)]).first()
+        if not sums["n"] or sums["donors"] in (0, sums["n"]):
+            break  # rows that all agree say nothing about single levels
+        found = {c: float(sums[f"d{i}"] > 0) for i, c in enumerate(left)
+                 if sums[f"n{i}"] and sums[f"d{i}"] in (0, sums[f"n{i}"])}
+        if not found:
+            break
+        limits |= found
+        rows = rows.where(~reduce(or_, [F.col(c) == 1 for c in found]))
+    return limits
+
+
 def identified_columns(train: DataFrame, columns: list[str], groups=None) -> list[str]:
     """Model columns that carry information on ``train``.
 
-    Indicators of every level of a category sum to the intercept, so the
-    first level of each group in ``groups`` is left out of the fit; columns
-    constant over the fitting rows are left out too.  The fitted
-    probabilities are the same as with every column, since the design spans
-    the same space; only the solver gets a full-rank problem.
+    Columns constant over the fitting rows are left out.  Indicators of every level of
+    a category sum to the intercept, so the first level in each of ``groups`` that has
+    rows is left out too.  The fitted probabilities are the same as with every column,
+    since the design spans the same space; only the solver gets a full-rank problem.
     """
-    keep = list(columns)
+    if not columns:
+        return []
+    stats = train.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
+                      *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
+    keep = [c for i, c in enumerate(columns)
+            if stats[f"lo{i}"] is not None and stats[f"lo{i}"] != stats[f"hi{i}"]]
     for members in (groups or {}).values():
         present = [c for c in members if c in keep]
         if present:
             keep.remove(present[0])
-    if not keep:
-        return keep
-    stats = train.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(keep)],
-                      *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(keep)]).first()
-    return [c for i, c in enumerate(keep)
-            if stats[f"lo{i}"] is not None and stats[f"lo{i}"] != stats[f"hi{i}"]]
+    return keep
 
 
 def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation",
@@ -74,14 +104,18 @@ def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation"
 
     ``train`` holds complete rows only; rows without a label are left out.
     Each IRLS step is one distributed weighted least-squares pass over the
-    cached rows; with separated data the probabilities follow the likelihood
-    ascent up to ``max_iter`` steps, and a warning says that the coefficients
-    had not settled by then.
+    cached rows.  Category levels without donors, or with donors only, get their
+    limit of 0 or 1 and leave the fit, which then settles in a few steps.  Where
+    numeric features separate the donors, the probabilities follow the likelihood
+    ascent up to ``max_iter`` steps, and a warning says that the coefficients had
+    not settled by then.
     """
     data = train.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cols = identified_columns(data, columns, groups)
-        rows = _assembled(data, cols).select("features", F.col(label).cast("double").alias("label"))
+        limits = settled_levels(data, label, groups)
+        open_rows = data.where(~reduce(or_, [F.col(c) == 1 for c in limits])) if limits else data
+        cols = identified_columns(open_rows, [c for c in columns if c not in limits], groups)
+        rows = _assembled(open_rows, cols).select("features", F.col(label).cast("double").alias("label"))
         glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features",
                                           labelCol="label", regParam=reg_param, maxIter=max_iter,
                                           tol=tol, fitIntercept=True)
@@ -90,14 +124,17 @@ def fit_propensity(train: DataFrame, columns: list[str], label: str = "donation"
             log.warning("donation model: coefficients still moved after %d steps", max_iter)
     finally:
         data.unpersist()
-    return Propensity(model, cols)
+    return Propensity(model, cols, limits)
 
 
 def score_propensity(prop: Propensity, df: DataFrame, complete: str = "complete",
                      out: str = "prob") -> DataFrame:
     """Add ``out`` = P(label = 1); null on rows whose ``complete`` flag is false."""
     scored = prop.model.transform(_assembled(df, prop.columns))
-    return scored.select(*df.columns, F.when(F.col(complete), F.col("prediction")).alias(out))
+    prob = F.col("prediction")
+    for level, limit in reversed(prop.limits.items()):  # where two levels disagree, the one found first holds
+        prob = F.when(F.col(level) == 1, F.lit(limit)).otherwise(prob)
+    return scored.select(*df.columns, F.when(F.col(complete), prob).alias(out))
 
 
 def out_of_fold_scores(train: DataFrame, columns: list[str], k: int = 5,

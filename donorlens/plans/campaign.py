@@ -258,7 +258,7 @@ def propensity_scores(spark: SparkSession, source: str, as_of=AS_OF) -> DataFram
 
 def _oof(design: FT.Design, k=5) -> DataFrame:
     train = design.df.where(F.col("calibration") == 1)
-    folded = R.assign_folds(train, k)
+    folded = train.join(R.assign_folds(train.select("contact_id"), k), "contact_id")  # only keys are ranked
     return (M.out_of_fold_scores(folded, design.columns, k, groups=design.groups)
             .select("contact_id", "fold", "donation", "prob"))
 
