@@ -65,13 +65,12 @@ def _partition_totals(ck: DataFrame, sum_cols) -> tuple[dict, dict, int]:
     return offsets, running, n
 
 
-def _offset_column(offsets: dict[int, int]) -> Column:
-    if not offsets:
-        return F.lit(0).cast("long")
-    pairs = []
-    for pid, off in offsets.items():
-        pairs += [F.lit(pid), F.lit(off).cast("long")]
-    return F.element_at(F.create_map(*pairs), F.spark_partition_id())
+def _with_ranks(ck: DataFrame, offsets: dict[int, int], rank_col: str) -> DataFrame:
+    """Add each row's partition offset plus its place in the partition; one offset per partition is joined."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
+    rows = ck.select("*", F.spark_partition_id().alias("_pid"), place.alias("_place"))
+    table = ck.sparkSession.createDataFrame(list(offsets.items()), "_pid int, _offset long")
+    return rows.join(F.broadcast(table), "_pid").select(*ck.columns, (F.col("_offset") + F.col("_place")).alias(rank_col))
 
 
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None,
@@ -86,9 +85,7 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
     ck = _ordered_checkpoint(df, order, partitions)
     offsets, totals, n = _partition_totals(ck, sum_cols)
     if not running:
-        local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-        ranked = ck.select("*", (_offset_column(offsets["n"]) + local + 1).alias(rank_col))
-        return Ranked(ranked, n, totals)
+        return Ranked(_with_ranks(ck, offsets["n"], rank_col), n, totals)
     with_pid = ck.select("*", F.spark_partition_id().alias("_pid"))
     out_schema = T.StructType(with_pid.schema.fields + [T.StructField(rank_col, T.LongType())]
                               + [T.StructField(f"cum_{c}", T.LongType()) for c in sum_cols])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -88,13 +88,12 @@ def giver_traits(acts: DataFrame, contacts: DataFrame, as_of=AS_OF) -> DataFrame
     Only gifts before ``as_of`` count.  The label is the giver's mean gift;
     no amount-derived trait is a feature, so the label does not leak.
     """
-    s = L.repeat_summary(acts, as_of).select("contact_id", "avgamount")
     gifts = G.distinct_gifts(acts, until=as_of)
-    summary = G.contact_gift_summary(acts, as_of, gifts=gifts).select("contact_id", "last_act_date",
-                                                                      "frequency", "nb_pa")
+    summary = G.contact_gift_summary(acts, as_of, gifts=gifts).select(
+        "contact_id", "avgamount", "last_act_date", "frequency", "nb_pa")
     latest = G.latest_payment(acts, gifts=gifts)
     c = contacts.select(F.col("id").alias("contact_id"), "zip_code", "prefix_id", F.lit(True).alias("known"))
-    j = s.join(summary, "contact_id").join(latest, "contact_id", "left").join(c, "contact_id", "left")
+    j = summary.join(latest, "contact_id", "left").join(c, "contact_id", "left")
     return j.select(
         "contact_id", "avgamount",
         F.when(F.col("known"), zip_region(zip_prefix(F.col("zip_code")))).otherwise(F.lit("Others")).alias("region"),
@@ -110,17 +109,19 @@ def boosted_amount_model(traits: DataFrame, seed: int = 7, max_iter: int = 30, m
     """Gradient-boosted trees of mean gift on the giver traits (fixed seed).
 
     Mean gifts have a long tail, so the trees are shallow, every leaf holds
-    at least ``min_leaf`` givers and each round sees a subsample: on held-out
-    givers this beats predicting the overall mean, which deeper trees do not.
+    at least ``min_leaf`` givers and each round sees a subsample: with few givers,
+    deeper trees predict worse than the overall mean.  Categories may have any
+    number of levels.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in AMOUNT_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in AMOUNT_CATEGORIES] + AMOUNT_NUMERIC,
-                                outputCol="features")
+    train = traits.where(F.col("avgamount").isNotNull())
+    indexed = [f"{c}_idx" for c in AMOUNT_CATEGORIES]
+    indexer = StringIndexer(inputCols=AMOUNT_CATEGORIES, outputCols=indexed, handleInvalid="keep").fit(train)
+    levels = max(len(labels) for labels in indexer.labelsArray) + 1  # one more for levels not seen here
+    assembler = VectorAssembler(inputCols=indexed + AMOUNT_NUMERIC, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="avgamount", predictionCol="predicted_amount",
-                       maxIter=max_iter, maxDepth=max_depth, maxBins=64, seed=seed,
+                       maxIter=max_iter, maxDepth=max_depth, maxBins=max(64, levels), seed=seed,
                        minInstancesPerNode=min_leaf, stepSize=step, subsamplingRate=subsample)
-    train = traits.where(F.col("avgamount").isNotNull())
-    return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+    return PipelineModel([indexer, assembler, gbt.fit(assembler.transform(indexer.transform(train)))])
 
 
 def boosted_amount(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:

@@ -22,6 +22,15 @@ def test_boosted_amount_beats_mean_on_held_out_givers(spark, sf01):
     assert r["model"] < r["mean"]
 
 
+def test_boosting_takes_any_number_of_payment_codes(spark):
+    traits = spark.range(600).selectExpr(
+        "id as contact_id", "cast(id % 90 as double) as avgamount", "'North' as region", "'male' as gender",
+        "concat('P', id % 90) as pay_met", "1.0 as recency", "1.0 as frequency", "0.0 as is_pa")
+    model = LT.boosted_amount_model(traits, max_iter=5, min_leaf=1)
+    unseen = traits.withColumn("pay_met", F.lit("new"))
+    assert model.transform(traits.unionByName(unseen)).where("predicted_amount is not null").count() == 1200
+
+
 def test_long_term_plan_is_consistent(spark, sf001):
     out = LT.long_term_solicitation(spark, sf001).collect()
     summary = LT.repeat_summary(spark, sf001).count()
