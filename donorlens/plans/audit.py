@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.sources.publish import job_root, publish
@@ -84,3 +84,22 @@ group by c.campaign_id, c.theme, c.channel_id, year(c.launch_date)
 def adhoc_sql(spark: SparkSession, source: str, text: str = DEFAULT_EXPLORATION_SQL) -> DataFrame:
     """Free SQL over the donor tables, each registered as a view under its name."""
     return run_sql(spark, load_tables(spark, source), text)
+
+
+def contacts_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Clean the typed-in contact records and store them as a table; a rerun replaces it.
+
+    Titles, postcodes and towns get one spelling (single spaces, upper case) and null where
+    nothing is left, or ``NA`` in a title or postcode; four-digit postcodes regain their zero.
+    """
+    contacts = load_tables(spark, source, ["contacts"]).contacts
+
+    def tidy(name: str) -> Column:
+        text = F.upper(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+        return F.when(~text.isin("" if name == "town_clean" else "NA", ""), text)
+
+    zip_code = tidy("zip_code")
+    clean = contacts.withColumns({
+        "prefix_id": tidy("prefix_id"), "town_clean": tidy("town_clean"),
+        "zip_code": F.when(zip_code.rlike("^[0-9]{4}$"), F.concat(F.lit("0"), zip_code)).otherwise(zip_code)})
+    return spark.read.parquet(publish(clean, output or job_root(spark, "contacts")))
