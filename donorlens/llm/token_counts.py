@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 CONTEXT_TOKENS = 4096
 CACHED_WORDS = 400_000
+LONGEST_CACHED = 40  # characters; where words are not parted by spaces, whole lines would fill the memory
 SPACE = "▁"
 
 
@@ -35,11 +36,13 @@ class WordCounts(dict):
         super().__init__(self.proven)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.update(self.proven)
         # The model puts a space mark before every text; before a line feed it stands alone.
-        n = self[word] = len(self.model.encode(word)) - (word[0] == "\n")
+        n = len(self.model.encode(word)) - (word[0] == "\n")
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+                self.update(self.proven)
+            self[word] = n
         return n
 
     def count(self, text: str | None) -> int:

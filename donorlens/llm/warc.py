@@ -10,11 +10,15 @@ from __future__ import annotations
 import gzip
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MIN_REVISIT_BYTES = 100
 MERGE_GAP = 64 * 1024
@@ -30,11 +34,15 @@ def filesystem(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else f"file://{root}")
 
 
-def record_bytes(page_id: int, url: str | None, digest: str, refers_to: int | None, payload: bytes) -> bytes:
-    """One compressed record; a revisit names the page it repeats and has no body."""
+def record_bytes(page_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes, date: str) -> bytes:
+    """One compressed record; a revisit names the page it repeats and has no body.
+
+    ``date`` is when it is written, in UTC.  A page without an id gets a random record id.
+    """
     revisit = refers_to is not None
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-            f"WARC-Payload-Digest: sha256:{digest}"]
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
+            f"WARC-Record-ID: <urn:{f'uuid:{uuid.uuid4()}' if page_id is None else f'page:{page_id}'}>",
+            f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}"]
     if url is not None:
         head.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
     if revisit:
@@ -51,7 +59,8 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
     def page(name: str) -> int | None:
-        return int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+        value = fields.get(name, "")
+        return int(value.removeprefix("<urn:page:").rstrip(">")) if value.startswith("<urn:page:") else None
 
     return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
             "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "record_type": fields["WARC-Type"],
@@ -63,38 +72,40 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
 
     Among equal payloads of at least 100 bytes the smallest ``page_id`` is the response and the
     others revisit it; rows that repeat that id are responses again.  A null html is an empty
-    payload, a null url is left out, rows with a null page_id are skipped.  Each task writes a file
+    payload, a null url is left out, a row with a null page_id is a response.  Each task writes a file
     under a fresh name and reports its records; files of tasks that were lost are in no index.
     """
-    slim = pages.where("page_id is not null").select(
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    slim = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"))
     slim = slim.withColumn("digest", F.sha2("html", 256))
     first = slim.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"))
     marked = slim.join(first, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.coalesce("first", "page_id").alias("first"))
+        "page_id", "url", "html", "digest",
+        F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+
+    types = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
 
-    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = filesystem(root)
         name, out, offset = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             rows = []
-            for r in batch.itertuples(index=False):
-                refers_to = None if r.first == r.page_id else r.first
-                data = record_bytes(r.page_id, r.url, r.digest, refers_to, r.html.encode())
+            # Whole numbers beside nulls would turn into floats, which cannot hold every id.
+            for page_id, url, html, digest, refers_to in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                data = record_bytes(page_id, url, digest, refers_to, html.encode(), date)
                 if out is None:
                     files.create_dir(folder, recursive=True)
                     out = files.open_output_stream(f"{folder}/{name}", compression=None)
                 out.write(data)
-                rows.append((r.page_id, r.url, r.digest, "response" if refers_to is None else "revisit", refers_to,
+                rows.append((page_id, url, digest, "response" if refers_to is None else "revisit", refers_to,
                              name, offset, len(data)))
                 offset += len(data)
-            # Whole numbers beside nulls would turn into floats, which cannot hold every id.
-            index = pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")], dtype=object)
-            yield index.astype({"refers_to": "Int64"})
+            yield pa.RecordBatch.from_pylist([dict(zip(types.names, row)) for row in rows], schema=types)
         if out is not None:
             out.close()
 
-    marked.mapInPandas(write, INDEX_SCHEMA).write.parquet(f"{root}/index")
+    marked.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{root}/index")
     return pages.sparkSession.read.parquet(f"{root}/index")
 
 
@@ -125,7 +136,7 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
                     for first, last, start, end in byte_ranges(spans):
                         data = source.read_at(end - start, start)
                         rows = [parse_record(data[o - start:o - start + n]) for o, n in spans[first:last + 1]]
-                        yield pd.DataFrame(rows, dtype=object).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     block = F.floor(F.col("offset") / READ_BLOCK)
     # A stated number of partitions: Spark would join them by the size of the index, not of the records.
