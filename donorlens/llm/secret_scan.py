@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from math import log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +81,8 @@ def _character_class(code: int) -> tuple[int, int]:
 def labelled_strings(docs: DataFrame, text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Labelled sample ``value, random`` built from a bounded sample of distinct documents.
 
+    At most ``max_docs`` documents are used, and of each the first ``SAMPLE_CHARS`` characters.
+
     Random strings are digests of the sampled texts in Base64, its upper case and
     hexadecimal writing.  Ordinary strings are the
     documents' words joined the way identifiers, paths and numbered names are, and
@@ -157,6 +161,14 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Col
     return F.coalesce(found.cast(SPANS), F.array().cast(SPANS))
 
 
+def _meets(spans: Column, span: Column) -> Column:
+    """Whether ``span`` shares a character with any of ``spans``, which are in order and apart: a binary search."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(31))))
+    before = F.aggregate(steps, F.lit(0).cast("long"), lambda n, step: F.when(
+        F.get(spans, n + step - 1)["start"] < span["end"], n + step).otherwise(n))
+    return F.coalesce(F.get(spans, before - 1)["end"] > span["start"], F.lit(False))
+
+
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -189,8 +201,7 @@ def scan_secrets(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id
     found = docs.select(F.col(id_col).alias("doc_id"), F.struct(
         *(c.alias(k) for k, c in _found(F.col(text_col), models).items())).alias("found"))
     every = F.concat(*(F.col(f"found.{k}") for k in PATTERNS))
-    new = let(every, lambda spans: F.filter(f"found.{MODEL_KIND}", lambda s: ~F.exists(
-        spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+    new = F.filter(f"found.{MODEL_KIND}", lambda s: ~reduce(or_, (_meets(F.col(f"found.{k}"), s) for k in PATTERNS)))
     return found.select(
         "doc_id", *(F.size(f"found.{k}").cast("long").alias(f"n_{k}") for k in PATTERNS),
         F.sha2(_written(every), 256).alias("base_sha256"), _written(F.concat(every, new)).alias("spans"))
