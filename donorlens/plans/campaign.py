@@ -18,7 +18,7 @@ from donorlens.operators import features as FT
 from donorlens.operators import gifts as G
 from donorlens.operators import models as M
 from donorlens.operators import ranking as R
-from donorlens.sources.publish import job_root, new_version, publish, retire_others
+from donorlens.sources.publish import job_root, publish
 from donorlens.sources.tables import load_tables
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,7 @@ def campaign_feature_table(spark: SparkSession, source: str, as_of=AS_OF,
                            output: str | None = None) -> DataFrame:
     """Build the feature table, store it keyed by contact_id, and return it.
 
-    The table is written as a new version under ``output`` (by default the
+    The table is stored at ``output`` (by default the
     job folder below the session's checkpoint directory) and read back, so
     later steps start from stored features instead of re-running the joins.
     The null profile of the merged table is logged.
@@ -376,7 +376,7 @@ def score_campaign(spark: SparkSession, source: str, as_of=AS_OF, threshold=THRE
     training rows and the gift-size model on training donors; predict =
     P(donation) x predicted gift; solicit above ``threshold``; write the
     decisions as tab-separated text (header ``contact_id``, ``solicit``,
-    ``NA`` for missing) as a new version of the output folder; log the
+    ``NA`` for missing), replacing those of an earlier run; log the
     number of contacts to solicit.
     """
     root = output or job_root(spark, "campaign_scoring")
@@ -400,11 +400,7 @@ def score_campaign(spark: SparkSession, source: str, as_of=AS_OF, threshold=THRE
 
 def export_decisions(decisions: DataFrame, folder: str) -> str:
     """Write ``contact_id``, ``solicit`` as tab-separated text with a header, NA for null."""
-    path = new_version(folder)
-    (decisions.select("contact_id", "solicit").write
-     .option("sep", "\t").option("header", True).option("nullValue", "NA").csv(path))
-    retire_others(decisions.sparkSession, path)
-    return path
+    return publish(decisions.select("contact_id", "solicit"), folder, "csv", sep="\t", header=True, nullValue="NA")
 
 
 def campaign_totals(scored: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Versioned table outputs: a rerun publishes a new version, never appends.
-
-Each write goes to a fresh ``v=<time>-<tag>`` folder below the table
-folder.  Once it is complete, earlier versions are renamed to ``_old-...``,
-which Spark's readers skip: reading the table folder gives the last run's
-rows only.  Nothing is deleted, and a job stopped half-way leaves the
-previous version in place.
+"""Stored tables that a rerun replaces.
+
+A table is written beside its folder under a hidden name.  Once it is complete,
+the earlier table is renamed to ``_old-...`` and the new one takes its place, so
+readers of the folder see one run's rows and columns only.  Nothing is deleted,
+and a job stopped while writing leaves the earlier table in place.  Between the
+two renames there is a moment without a table.  On object stores a rename copies
+the files.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,48 +22,18 @@ def job_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/donorlens/{name}"
 
 
-def new_version(folder: str) -> str:
-    return f"{folder.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-
-
-def publish(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table at ``folder``; return its path."""
-    path = new_version(folder)
-    df.write.format(fmt).save(path)
-    retire_others(df.sparkSession, path)
-    return path
-
-
-def retire_others(spark: SparkSession, path: str) -> None:
-    """Hide all other versions beside the one at ``path`` from readers of the table folder."""
-    jvm = spark.sparkContext._jvm
-    kept = jvm.org.apache.hadoop.fs.Path(path)
-    folder = kept.getParent()
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name != kept.getName():
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, f"_old-{name[2:]}"))
-
-
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest complete version below ``folder``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
-                    if s.isDirectory() and s.getPath().getName().startswith("v=")), reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{folder.rstrip('/')}/{name}"
-    return None
-
-
-def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    path = latest_version(spark, folder)
-    if path is None:
-        raise FileNotFoundError(f"no complete version under {folder}")
-    return spark.read.format(fmt).load(path)
+def publish(df: DataFrame, folder: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as the table at ``folder`` in place of an earlier one; return the folder."""
+    spark = df.sparkSession
+    file_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table = file_path(folder)
+    tag = uuid.uuid4().hex[:12]
+    fresh = file_path(table.getParent(), f"_new-{table.getName()}-{tag}")
+    df.write.format(fmt).options(**options).save(fresh.toString())
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(table) and not fs.rename(table, file_path(table.getParent(), f"_old-{table.getName()}-{tag}")):
+        raise OSError(f"cannot set the earlier table at {folder} aside")
+    if not fs.rename(fresh, table):
+        raise OSError(f"cannot move the new table to {folder}; it is complete at {fresh.toString()}")
+    spark.catalog.refreshByPath(folder)
+    return folder

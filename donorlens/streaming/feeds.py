@@ -1,23 +1,20 @@
-"""Streaming jobs: gift ingest, running totals per person and per day, solicitation counts.
-
-Feeds are folders of Parquet files read with their declared schema.  Each
-job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off:
-
-* copies of a gift are removed by gift id, however late they or the gift
-  arrive; the ids seen so far live in the state store (on disk with RocksDB,
-  which ``build_session`` sets);
-* running aggregates live in the state store (update mode); each batch
-  appends only its changed keys as a changelog segment named after the
-  batch, and a batch replayed after a stop finds its segment committed and
-  skips it, so nothing is counted twice.  Readers take every key's row from
-  its latest segment.
+"""Streaming jobs: gift and solicitation ingest, and figures kept up to date from what has arrived.
+
+Feeds are folders of Parquet files read with their declared schema.  Two
+streams append clean rows to stored tables through Spark's Parquet sink, which
+writes every row once; each keeps its progress in a checkpoint folder, so a
+stopped stream resumes where it left off.  Copies of a gift are removed by gift
+id, however late they or the gift arrive; the ids seen so far live in the state
+store (on disk with RocksDB, which ``build_session`` sets).
+
+Totals per person, day or campaign are plain aggregates of these tables.  A row
+that arrives late, on whichever side of a match, counts the next time they are
+read, so results do not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +24,7 @@ from donorlens.sources.publish import job_root
 from donorlens.sources.tables import SCHEMAS
 
 ACTS_COLUMNS = [f.name for f in SCHEMAS["acts"].fields]
+ANSWER_DAYS = 150
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str = "*.parquet",
@@ -56,190 +54,64 @@ def unique_gifts(feed: DataFrame) -> DataFrame:
                             for c in ACTS_COLUMNS])
 
 
-def _batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return False
-    prefix = f"v={batch_id:012d}-"
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
-            return True
-    return False
-
-
-def _batch_version(folder: str, batch_id: int) -> str:
-    import uuid
-    return f"{folder}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-@dataclass
-class Changelog:
-    """Append each batch's changed keys to a keyed table kept as a changelog.
-
-    The streaming aggregation keeps the running values in the state store
-    and emits, per batch, only the keys that changed (update mode).  Batch
-    ``b`` is written as its own segment ``v=<b>-<tag>``; a batch replayed
-    after a stop finds its segment committed and skips it.  The current
-    table is each key's row from its latest segment, so a batch costs the
-    size of its changes, not of the table.
-    """
-
-    folder: str
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if _batch_committed(batch.sparkSession, self.folder, batch_id):
-            return
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(
-            _batch_version(self.folder, batch_id))
-
-
-def committed_segments(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
-            out.append(f"{folder}/{name}")
-    return sorted(out)
-
-
-SNAPSHOT_TAG = "-snapshot-"
+def start_append(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each row of a stream once to the Parquet table at ``table``.
 
-
-def _segment_batch(path: str) -> int:
-    return int(path.rsplit("/", 1)[-1][2:14])
-
-
-def read_changelog(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """The current keyed table: every key's row from its latest committed segment.
-
-    Reading starts at the newest snapshot (see ``snapshot_changelog``), so
-    its cost is the snapshot plus the batches after it, not the whole log.
+    With ``available_now`` the stream ends after what has arrived so far; else it goes on.
     """
-    segments = committed_segments(spark, folder)
-    snaps = [p for p in segments if SNAPSHOT_TAG in p]
-    if snaps:
-        snap = max(snaps, key=_segment_batch)
-        segments = [snap] + [p for p in segments if SNAPSHOT_TAG not in p and _segment_batch(p) > _segment_batch(snap)]
-    if not segments:
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, _batch long").parquet(*segments)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def snapshot_changelog(spark: SparkSession, folder: str, keys: list[str], schema: str) -> str | None:
-    """Write the current keyed table as one segment, so later reads skip older segments.
-
-    The snapshot carries the id of the newest batch it covers; batches that
-    commit afterwards are read on top of it.  Older segments are kept.
-    """
-    import uuid
-    segments = committed_segments(spark, folder)
-    if not segments:
-        return None
-    last = max(_segment_batch(p) for p in segments)
-    path = f"{folder}/v={last:012d}{SNAPSHOT_TAG}{uuid.uuid4().hex[:8]}"
-    (read_changelog(spark, folder, keys, schema).withColumn("_batch", F.lit(last).cast("long"))
-     .write.parquet(path))
-    return path
-
-
-SNAPSHOT_EVERY = 50  # segments after the newest snapshot before a new one is written
-
-
-def maybe_snapshot(spark: SparkSession, folder: str, keys: list[str], schema: str,
-                   every: int = SNAPSHOT_EVERY) -> None:
-    """Snapshot the keyed table once ``every`` segments have piled up after the last snapshot."""
-    segments = committed_segments(spark, folder)
-    snaps = [_segment_batch(p) for p in segments if SNAPSHOT_TAG in p]
-    newest = max(snaps) if snaps else -1
-    if sum(1 for p in segments if SNAPSHOT_TAG not in p and _segment_batch(p) > newest) >= every:
-        snapshot_changelog(spark, folder, keys, schema)
+    writer = (rows.writeStream.format("parquet").option("path", table)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-# Layout of the state and result folders; a change of layout starts from new folders
-# instead of resuming from state written in another layout.
-STATE_LAYOUT = "changelog-2"
+def start_gift_ingest(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each new gift id once to the Parquet gift table at ``table``."""
+    return start_append(unique_gifts(feed), table, checkpoint, available_now)
 
 
-def _job_folder(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(f"{STATE_LAYOUT}:{source.rstrip('/')}".encode()).hexdigest()[:12]
-    return f"{job_root(spark, job)}/{tag}"
+def _feed_folder(spark: SparkSession, name: str, source: str) -> str:
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_root(spark, name)}/{tag}"
 
 
-def _run(query: StreamingQuery) -> None:
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-# ---------------------------------------------------------------- gift ingest
-
-def start_gift_ingest(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each new gift id once to the Parquet gift table at ``table``."""
-    writer = (unique_gifts(feed).writeStream.format("parquet").option("path", table)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def streaming_gift_ingest(spark: SparkSession, source: str, file_glob: str | None = None,
                           output: str | None = None) -> DataFrame:
-    """Load the gift feed into a de-duplicated gift table that survives restarts."""
-    root = output or _job_folder(spark, "streaming_gift_ingest", source)
-    feed = table_feed(spark, source, "acts", file_glob)
-    _run(start_gift_ingest(feed, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.schema(SCHEMAS["acts"]).parquet(f"{root}/table")
+    """Load what is new in the gift feed into a de-duplicated gift table that survives restarts.
 
+    The jobs below share this table; without ``output`` it lies below the session's
+    checkpoint directory, one folder per source.
+    """
+    root = f"{output}/gifts" if output else _feed_folder(spark, "streamed_gifts", source)
+    _finish(start_gift_ingest(table_feed(spark, source, "acts", file_glob), f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(SCHEMAS["acts"]).parquet(f"{root}/table")
 
-# ------------------------------------------------------------ running totals
 
-CONTACT_TOTALS_SCHEMA = ("contact_id bigint, gifts bigint, total_amount double, last_act_date date,"
-                         " last_entered_at timestamp")
+def solicitation_ingest(spark: SparkSession, source: str, file_glob: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Load what is new in the solicitation feed into a stored table; repeats and copies stay."""
+    root = f"{output}/solicitations" if output else _feed_folder(spark, "streamed_solicitations", source)
+    _finish(start_append(table_feed(spark, source, "actions", file_glob), f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(SCHEMAS["actions"]).parquet(f"{root}/table")
 
 
 def contact_totals(gifts: DataFrame) -> DataFrame:
-    """Running per-person gifts, total, latest gift date and latest recording time."""
+    """Per person: gifts, total, latest gift date and latest recording time."""
     return gifts.groupBy("contact_id").agg(
         F.count(F.lit(1)).alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
         F.max("act_date").alias("last_act_date"), F.max("entered_at").alias("last_entered_at"))
 
 
-def _start_keyed(agg: DataFrame, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(Changelog(table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def start_contact_totals(feed: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-person gift counts, totals and latest dates up to date as gifts arrive."""
-    return _start_keyed(contact_totals(unique_gifts(feed)), table, checkpoint, available_now)
-
-
 def streaming_contact_totals(spark: SparkSession, source: str, file_glob: str | None = None,
                              output: str | None = None) -> DataFrame:
-    """Running per-person giving totals, final after the whole feed is read."""
-    root = output or _job_folder(spark, "streaming_contact_totals", source)
-    feed = table_feed(spark, source, "acts", file_glob)
-    _run(start_contact_totals(feed, f"{root}/table", f"{root}/checkpoint"))
-    maybe_snapshot(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
-    return read_changelog(spark, f"{root}/table", ["contact_id"], CONTACT_TOTALS_SCHEMA)
-
-
-DAILY_GIFTS_SCHEMA = "act_date date, gifts bigint, total_amount double, pa_gifts bigint"
+    """Per-person giving totals over all gifts that have arrived."""
+    return contact_totals(streaming_gift_ingest(spark, source, file_glob, output))
 
 
 def daily_gifts(gifts: DataFrame) -> DataFrame:
@@ -249,51 +121,50 @@ def daily_gifts(gifts: DataFrame) -> DataFrame:
         F.count_if(F.col("act_type_id") == "PA").alias("pa_gifts"))
 
 
-def start_daily_gifts(feed: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Per gift day: counts and amounts, a day's row updated whenever a late gift arrives."""
-    return _start_keyed(daily_gifts(unique_gifts(feed)), table, checkpoint, available_now)
-
-
 def streaming_daily_gifts(spark: SparkSession, source: str, file_glob: str | None = None,
                           output: str | None = None) -> DataFrame:
-    """Daily gift counts and amounts by gift date, final after the whole feed is read."""
-    root = output or _job_folder(spark, "streaming_daily_gifts", source)
-    feed = table_feed(spark, source, "acts", file_glob)
-    _run(start_daily_gifts(feed, f"{root}/table", f"{root}/checkpoint"))
-    maybe_snapshot(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
-    return read_changelog(spark, f"{root}/table", ["act_date"], DAILY_GIFTS_SCHEMA)
-
-
-# ------------------------------------------------------- solicitation counts
-
-PAIR_KEYS = ["campaign_id", "channel_id", "contact_id"]
-PAIR_SCHEMA = "campaign_id string, channel_id string, contact_id bigint, solicitations bigint"
+    """Daily gift counts and amounts by gift date, late-recorded gifts included."""
+    return daily_gifts(streaming_gift_ingest(spark, source, file_glob, output))
 
 
-def start_solicitation_counts(feed: DataFrame, pairs: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Keep solicitations per (campaign, channel, person); every row counts, copies included.
-
-    Distinct people per campaign need the pairs themselves, so the state
-    holds one running count per pair and the per-campaign totals are read
-    from the pairs.
-    """
-    agg = feed.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("solicitations"))
-    return _start_keyed(agg, pairs, checkpoint, available_now)
-
-
-def solicitation_totals(pairs: DataFrame) -> DataFrame:
+def solicitation_totals(solicitations: DataFrame) -> DataFrame:
     """Per campaign (null forms its own group) and channel: rows and distinct people."""
-    return pairs.groupBy("campaign_id", "channel_id").agg(
-        F.sum("solicitations").cast("bigint").alias("solicitations"), F.count(F.lit(1)).alias("contacts"))
+    people = solicitations.groupBy("campaign_id", "channel_id", "contact_id").agg(F.count(F.lit(1)).alias("n"))
+    return people.groupBy("campaign_id", "channel_id").agg(
+        F.sum("n").alias("solicitations"), F.count("contact_id").alias("contacts"))
 
 
 def streaming_solicitation_counts(spark: SparkSession, source: str, file_glob: str | None = None,
                                   output: str | None = None) -> DataFrame:
-    """Solicitations and people reached per campaign and channel from the feed."""
-    root = output or _job_folder(spark, "streaming_solicitation_counts", source)
-    feed = table_feed(spark, source, "actions", file_glob)
-    _run(start_solicitation_counts(feed, f"{root}/pairs", f"{root}/checkpoint"))
-    maybe_snapshot(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA)
-    return solicitation_totals(read_changelog(spark, f"{root}/pairs", PAIR_KEYS, PAIR_SCHEMA))
+    """Solicitations and people reached per campaign and channel over all that have arrived."""
+    return solicitation_totals(solicitation_ingest(spark, source, file_glob, output))
+
+
+def campaign_returns(gifts: DataFrame, solicitations: DataFrame, days: int = ANSWER_DAYS) -> DataFrame:
+    """Per campaign and gift day: gifts for the campaign from people mailed for it up to ``days`` days before.
+
+    Gifts become one row per person, campaign and day before they meet the mailings, so one
+    person's many gifts are no large group.
+    """
+    given = (gifts.where(F.col("campaign_id").isNotNull()).groupBy("contact_id", "campaign_id", "act_date")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    sent = solicitations.select(F.col("contact_id").alias("c"), F.col("campaign_id").alias("code"), "action_date").distinct()
+    answered = given.join(sent, (F.col("contact_id") == F.col("c")) & (F.col("campaign_id") == F.col("code"))
+                          & F.datediff("act_date", "action_date").between(0, days), "left_semi")
+    return answered.groupBy("campaign_id", "act_date").agg(
+        F.sum("n").alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"))
+
+
+def streaming_campaign_returns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each day's gifts from people mailed for the campaign, whichever of gift and mailing arrived first."""
+    return campaign_returns(streaming_gift_ingest(spark, source, output=output),
+                            solicitation_ingest(spark, source, output=output))
+
+
+STREAMING_CAMPAIGN_RETURNS_SQL = """
+with g as (select distinct id, contact_id, campaign_id, act_date, amount from acts)
+select campaign_id, act_date, count(*) as gifts, coalesce(sum(amount), 0) as revenue from g
+where exists (select 1 from actions a where a.contact_id = g.contact_id and a.campaign_id = g.campaign_id
+              and datediff('day', a.action_date, g.act_date) between 0 and 150)
+group by 1, 2
+"""

@@ -29,7 +29,7 @@ def test_flagship_scores_and_exports(spark, sf001, tmp_path):
             assert r["solicit"] is None
         else:
             assert r["solicit"] == int(r["predict"] > 2)
-    parts = glob.glob(str(tmp_path / "job" / "decisions" / "v=*" / "part-*"))
+    parts = glob.glob(str(tmp_path / "job" / "decisions" / "part-*"))
     text = "".join(open(p).read() for p in parts)
     lines = [ln for ln in text.splitlines() if ln]
     header = [ln for ln in lines if ln.startswith("contact_id")]

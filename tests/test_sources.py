@@ -40,12 +40,15 @@ def test_many_part_files_start_one_job(spark, tmp_path):
     assert table.count() == 300
 
 
-def test_versions_replace_without_appending(spark, tmp_path):
+def test_a_rerun_replaces_the_table(spark, tmp_path):
     folder = str(tmp_path / "t")
     P.publish(spark.range(3), folder)
-    P.publish(spark.range(5), folder)
-    assert P.read_published(spark, folder).count() == 5
-    assert spark.read.parquet(folder).count() == 5
+    assert spark.read.parquet(folder).persist().count() == 3
+    P.publish(spark.range(5).withColumn("word", F.lit("x")), folder)
+    stored = spark.read.parquet(folder)
+    assert stored.columns == ["id", "word"] and stored.count() == 5
+    P.publish(stored.where("id > 3"), folder)  # also from the table itself
+    assert spark.read.parquet(folder).count() == 1
 
 
 def test_adhoc_sql(spark, sf001):
@@ -66,6 +69,7 @@ def test_ingest_splits_gifts_by_known_giver(spark, sf001, tmp_path):
         got = audit.acts_ingest(spark, str(tmp_path), output=out)
     known = spark.read.parquet(f"{out}/gifts")
     unknown = spark.read.parquet(f"{out}/quarantine")
+    assert known.columns == unknown.columns == acts.columns
     ids = {r.id for r in spark.read.parquet(f"{sf001}/contacts.parquet").select("id").collect()}
     givers = {r.id: r.contact_id for r in acts.select("id", "contact_id").distinct().collect()}
     assert sorted(r.id for r in known.collect()) == sorted(i for i, c in givers.items() if c in ids)

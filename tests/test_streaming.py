@@ -2,6 +2,7 @@
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from donorlens.streaming import feeds
 
@@ -39,23 +40,18 @@ def test_ingest_and_totals_survive_restart(spark, sf001, tmp_path):
     q = feeds.start_gift_ingest(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
                                 str(out / "gifts"), str(out / "gifts_ck"))
     q.awaitTermination()
-    t = feeds.start_contact_totals(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
-                                   str(out / "totals"), str(out / "totals_ck"))
-    t.awaitTermination()
     for name in files[2:]:
         (feed_dir / name).write_bytes((src_parts / name).read_bytes())
     for _ in range(2):  # a second restart with nothing new must change nothing
         feeds.start_gift_ingest(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
                                 str(out / "gifts"), str(out / "gifts_ck")).awaitTermination()
-        feeds.start_contact_totals(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
-                                   str(out / "totals"), str(out / "totals_ck")).awaitTermination()
     assert total == 4
     con = duck(sf001)
     gifts = spark.read.parquet(str(out / "gifts"))
     expect = con.execute("""select distinct id, contact_id, amount, act_date, upper(act_type_id), payment_method_id,
                             campaign_id, entered_at from acts""").fetchall()
     assert rows(gifts.select(*feeds.ACTS_COLUMNS).collect()) == rows(expect)
-    totals = feeds.read_changelog(spark, str(out / "totals"), ["contact_id"], feeds.CONTACT_TOTALS_SCHEMA)
+    totals = feeds.contact_totals(gifts)
     expect_t = con.execute("""with g as (select distinct * from acts) select contact_id, count(*),
         coalesce(sum(amount), 0), max(act_date), max(entered_at) from g group by 1""").fetchall()
     assert rows(totals.collect()) == rows(expect_t)
@@ -71,31 +67,25 @@ def test_solicitation_counts_restart_no_double_count(spark, sf001, tmp_path):
     assert rows(a) == rows(expect)
 
 
-def test_snapshot_keeps_the_table(spark, sf001, tmp_path):
-    feed_dir = tmp_path / "feed"
-    feed_dir.mkdir()
-    parts = tmp_path / "parts"
-    parts.mkdir()
-    _write_feed(sf001, parts, 3, repeat_rows=False)
-    files = sorted(p.name for p in parts.iterdir())
-    table, ck = str(tmp_path / "daily"), str(tmp_path / "daily_ck")
-    keys, schema = ["act_date"], feeds.DAILY_GIFTS_SCHEMA
-
-    def run():
-        feeds.start_daily_gifts(feeds.read_feed(spark, str(feed_dir), "acts", files_per_trigger=1),
-                                table, ck).awaitTermination()
-
-    for name in files[:2]:
-        (feed_dir / name).write_bytes((parts / name).read_bytes())
-    run()
-    before = rows(feeds.read_changelog(spark, table, keys, schema).collect())
-    assert feeds.snapshot_changelog(spark, table, keys, schema) is not None
-    assert rows(feeds.read_changelog(spark, table, keys, schema).collect()) == before
-    (feed_dir / files[2]).write_bytes((parts / files[2]).read_bytes())
-    run()
-    expect = duck(sf001).execute("""with g as (select distinct * from acts) select act_date, count(*),
-        coalesce(sum(amount), 0), count(*) filter (where upper(act_type_id) = 'PA') from g group by 1""").fetchall()
-    assert rows(feeds.read_changelog(spark, table, keys, schema).collect()) == rows(expect)
+@pytest.mark.parametrize("late", ["acts", "actions"])
+def test_campaign_returns_whichever_side_arrives_first(spark, data_root, tmp_path, late):
+    # Half of one table arrives after everything else; the other table is complete from the start.
+    source = f"{data_root}/odd"
+    for name in ("acts", "actions"):
+        folder = tmp_path / "feed" / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        table = pq.read_table(f"{source}/{name}.parquet")
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half if name == late else None), folder / "part-0.parquet")
+        if name == late:
+            rest = table.slice(half)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    first = feeds.streaming_campaign_returns(spark, feed, output=out).count()
+    pq.write_table(rest, tmp_path / "feed" / f"{late}.parquet" / "part-1.parquet")
+    expected = rows(duck(source).execute(feeds.STREAMING_CAMPAIGN_RETURNS_SQL).fetchall())
+    assert first < len(expected)
+    for _ in range(2):
+        assert rows(feeds.streaming_campaign_returns(spark, feed, output=out).collect()) == expected
 
 
 def test_default_state_folder_resumes(spark, sf001):
