@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from donorlens.functions.columns import as_date, expected_value, solicit_flag
 from donorlens.operators import gifts as G
@@ -80,6 +81,47 @@ from g left join m using (id)
 """
 
 
+def first_solicitations(actions: DataFrame) -> DataFrame:
+    """One row per person and campaign, with the ``day`` of the first solicitation."""
+    return (actions.where(F.col("campaign_id").isNotNull()).groupBy("contact_id", "campaign_id")
+            .agg(F.min("action_date").alias("day")))
+
+
+def timeline(gifts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Gift days and solicitations (``mailed`` = 1) of every person as rows with a ``day``."""
+    days = gifts.groupBy("contact_id", F.col("act_date").alias("day")).agg(
+        F.count("amount").alias("n"), F.sum("amount").alias("total"), F.max("amount").alias("most"))
+    return days.withColumn("gift_day", F.col("day")).unionByName(asked.withColumn("mailed", F.lit(1)), allowMissingColumns=True)
+
+
+def by_day() -> WindowSpec:
+    """A person's timeline in order of day, for frames in days."""
+    return Window.partitionBy("contact_id").orderBy(F.unix_date("day"))
+
+
+def known_before() -> list[Column]:
+    """What was known of a person up to the day before each row of the timeline."""
+    before, year = by_day().rangeBetween(Window.unboundedPreceding, -1), by_day().rangeBetween(-365, -1)
+    n = F.coalesce(F.sum("n").over(before), F.lit(0))
+    return [F.coalesce(F.datediff("day", F.max("gift_day").over(before)) / 365, F.lit(0.0)).alias("recency"),
+            n.alias("frequency"), F.coalesce(F.try_divide(F.sum("total").over(before), n), F.lit(0.0)).alias("avgamount"),
+            F.coalesce(F.max("most").over(before), F.lit(0.0)).alias("maxamount"),
+            F.count("mailed").over(year).alias("solicitations_12m")]
+
+
+def with_answers(mailings: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Add to mailings with a ``sent`` date whether they brought a gift (``donation``) and its ``amount``."""
+    answers = (gifts.where(F.col("campaign_id").isNotNull())
+               .groupBy(F.col("contact_id").alias("c"), F.col("campaign_id").alias("code"), F.col("act_date").alias("given"))
+               .agg(F.sum("amount").alias("amount")))
+    outcome = (mailings.select("contact_id", "campaign_id", "sent")
+               .join(answers, (F.col("contact_id") == F.col("c")) & (F.col("campaign_id") == F.col("code"))
+                     & (F.col("given") >= F.col("sent")))
+               .groupBy("contact_id", "campaign_id").agg(F.lit(1).alias("gave"), F.sum("amount").alias("amount")))
+    return mailings.join(outcome, ["contact_id", "campaign_id"], "left").select(
+        *(mailings[c] for c in mailings.columns), F.coalesce("gave", F.lit(0)).alias("donation"), "amount")
+
+
 def solicitation_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every past solicitation with what was known when it was sent, and the gift it brought.
 
@@ -90,32 +132,10 @@ def solicitation_history(spark: SparkSession, source: str, output: str | None =
     """
     t = load_tables(spark, source, ["acts", "actions"])
     gifts = G.distinct_gifts(t.acts, ["contact_id", "amount", "act_date", "campaign_id"])
-    days = gifts.groupBy("contact_id", F.col("act_date").alias("day")).agg(
-        F.count("amount").alias("n"), F.sum("amount").alias("total"), F.max("amount").alias("most"))
-    asked = (t.actions.where(F.col("campaign_id").isNotNull()).groupBy("contact_id", "campaign_id")
-             .agg(F.min("action_date").alias("day")))
-    events = (days.withColumn("gift_day", F.col("day"))
-              .unionByName(asked.withColumn("mailed", F.lit(1)), allowMissingColumns=True)
-              .withColumn("at", F.unix_date("day")))
-    order = Window.partitionBy("contact_id").orderBy("at")
-    before, year = order.rangeBetween(Window.unboundedPreceding, -1), order.rangeBetween(-365, -1)
-    n = F.coalesce(F.sum("n").over(before), F.lit(0))
-    known = events.select(
-        "contact_id", "campaign_id", F.col("day").alias("sent"), "mailed",
-        F.coalesce(F.datediff("day", F.max("gift_day").over(before)) / 365, F.lit(0.0)).alias("recency"),
-        n.alias("frequency"), F.coalesce(F.try_divide(F.sum("total").over(before), n), F.lit(0.0)).alias("avgamount"),
-        F.coalesce(F.max("most").over(before), F.lit(0.0)).alias("maxamount"),
-        F.count("mailed").over(year).alias("solicitations_12m")).where("mailed = 1").drop("mailed")
-    answers = (gifts.where(F.col("campaign_id").isNotNull())
-               .groupBy(F.col("contact_id").alias("c"), F.col("campaign_id").alias("code"), F.col("act_date").alias("given"))
-               .agg(F.sum("amount").alias("amount")))
-    outcome = (asked.join(answers, (F.col("contact_id") == F.col("c")) & (F.col("campaign_id") == F.col("code"))
-                          & (F.col("given") >= F.col("day")))
-               .groupBy("contact_id", "campaign_id").agg(F.lit(1).alias("gave"), F.sum("amount").alias("amount")))
-    history = known.join(outcome, ["contact_id", "campaign_id"], "left").select(
-        "contact_id", "campaign_id", "sent", "recency", "frequency", "avgamount", "maxamount", "solicitations_12m",
-        F.coalesce("gave", F.lit(0)).alias("donation"), "amount")
-    return spark.read.parquet(publish(history, output or job_root(spark, "solicitation_history")))
+    known = (timeline(gifts, first_solicitations(t.actions))
+             .select("contact_id", "campaign_id", F.col("day").alias("sent"), *known_before(), "mailed")
+             .where("mailed = 1").drop("mailed"))
+    return spark.read.parquet(publish(with_answers(known, gifts), output or job_root(spark, "solicitation_history")))
 
 
 SOLICITATION_HISTORY_SQL = """
