@@ -5,6 +5,8 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from donorlens.llm import quality_forest as Q
@@ -78,8 +80,20 @@ def test_forest_rejects_bad_and_keeps_good_documents(spark):
     assert Q.judge_quality(docs.where("false"), labels).count() == 0
 
 
-def test_rare_junk_without_a_label_is_rejected_in_a_large_table(spark, monkeypatch):
-    monkeypatch.setattr(Q, "FOREST_SAMPLE", 20)  # stands for a table far larger than the sample
+def test_forest_and_threshold_cover_every_labelled_row(spark):
+    rng = np.random.default_rng(4)
+    columns = [rng.integers(20, 400, 60_000) for _ in Q.COUNTS]
+    table = spark.createDataFrame(pd.DataFrame(dict(zip(Q.COUNTS, columns)))).repartition(7)
+    forest = Q.IsolationForest.draw(Q.feature_ranges(table))
+    count = Q.leaf_counts(forest, table)
+    assert count.shape == (Q.TREES, Q.LEAVES) and (count.sum(axis=1) == 60_000).all()
+    # One good row in two thousand may go, and both kinds of rows count with their numbers.
+    score, good, bad = np.array([0.6, 0.2, 0.4]), np.array([50, 99_000, 950]), np.array([900, 0, 100])
+    assert Q.calibrated_threshold(score, good, bad) == pytest.approx(0.5)
+    assert Q.calibrated_threshold(score, good, 0 * bad) == float("inf")
+
+
+def test_rare_junk_without_a_label_is_rejected_in_a_large_table(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join("".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(rng.integers(40, 400))) + "." for _ in range(600)]
     bad = [" ".join(w.upper() for w in t.split()) for t in texts[:20]]
