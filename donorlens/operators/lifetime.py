@@ -95,9 +95,11 @@ def log_j_np(x, t_x, T, p: ParetoNBD) -> np.ndarray:
     tau = np.exp(u) - c
     # u = ln(c + tau), so the log of whichever of alpha, beta equals c is u itself.
     ln_a = u if p.alpha == c else np.log(tau + p.alpha)
-    ln_b = u if p.beta == c else np.log(tau + p.beta)
+    # ln((beta + tau) / (beta + T)), to full precision also where s and beta are both very large
+    end_b = (T + p.beta)[:, None]
+    ln_b = u - np.log(end_b) if p.beta == c else np.log1p((tau - T[:, None]) / end_b)
     terms = (np.log(OMEGA)[None, :] + k[:, None] * (np.log(T + p.alpha)[:, None] - ln_a)
-             + p.s * np.log(T + p.beta)[:, None] - (p.s + 1) * ln_b + u)
+             - (p.s + 1) * ln_b - np.log(end_b) + u)
     top = terms.max(axis=1) if len(x) else np.zeros(0)
     total = np.exp(terms - top[:, None]).sum(axis=1)
     with np.errstate(divide="ignore"):
@@ -186,8 +188,8 @@ def log_likelihood_np(x, t_x, T, p: ParetoNBD) -> np.ndarray:
     x = np.asarray(x, dtype=float)
     T = np.asarray(T, dtype=float)
     soft = np.logaddexp(0.0, math.log(p.s) + log_j_np(x, t_x, T, p))
-    return (_lgamma_diff(p.r, x) + p.r * math.log(p.alpha) + p.s * math.log(p.beta)
-            - (p.r + x) * np.log(p.alpha + T) - p.s * np.log(p.beta + T) + soft)
+    return (_lgamma_diff(p.r, x) + p.r * math.log(p.alpha)
+            - (p.r + x) * np.log(p.alpha + T) - p.s * np.log1p(T / p.beta) + soft)
 
 
 @dataclass
@@ -199,9 +201,65 @@ class RepeatFit:
     iterations: int
 
 
+# Histories that a task evaluates together, and the curves that stand for the integrals of each count of gifts.
+BLOCK_ROWS = 200_000
+DEGREE, PANEL_WIDTH, FAR = 16, 1.5, 8.0
+_ANGLES = np.pi * (np.arange(DEGREE) + 0.5) / DEGREE
+_TO_SERIES = np.cos(np.outer(np.arange(DEGREE), _ANGLES)) * np.where(np.arange(DEGREE) == 0, 1, 2)[:, None] / DEGREE
+
+
+class Histories:
+    """Histories ``x, t_x, T`` with counts ``w``, arranged so that their likelihood needs few integrals.
+
+    An integral from ``t_x`` to ``T`` is the difference of two that end at one far date.  For givers
+    with equal ``x`` these depend on the date only, and smoothly: Chebyshev series through a few
+    integrals give all others.  A rare ``x`` has its integrals computed one by one.
+    """
+
+    def __init__(self, rows: pd.DataFrame):
+        often = rows.groupby("x")["x"].transform("size") > 8 * DEGREE
+        self.rare, rows = rows[~often], rows[often]
+        self.t_x, self.T, self.w = (rows[c].to_numpy(float) for c in ("t_x", "T", "w"))
+        self.counts, self.place = np.unique(rows["x"].to_numpy(float), return_inverse=True)
+
+    def _tails(self, p: ParetoNBD):
+        """Function of a date per row: s times the integral from there to the far date, scaled to the date."""
+        c, far = min(p.alpha, p.beta), FAR * self.T.max()
+        start, width = math.log(c), math.log1p(self.T.max() / c)
+        panels = max(1, math.ceil(width / PANEL_WIDTH))
+        u = (np.arange(panels)[:, None] + (np.cos(_ANGLES) + 1) / 2).ravel() * width / panels
+        t, x = np.tile(c * np.expm1(u), len(self.counts)), np.repeat(self.counts, panels * DEGREE)
+        value = p.s * np.exp(log_j_np(x, t, np.full(len(t), far), p) - (p.r + x) * np.log((p.alpha + far) / (p.alpha + t))
+                             - p.s * np.log1p((far - t) / (p.beta + t)))
+        series = np.ascontiguousarray((value.reshape(-1, DEGREE) @ _TO_SERIES.T).T)
+
+        def tail(date: np.ndarray) -> np.ndarray:
+            at = (np.log(date + c) - start) * panels / width
+            panel = np.clip(at.astype(np.int64), 0, panels - 1)
+            v, which = 2 * (at - panel) - 1, self.place * panels + panel
+            last, before = np.zeros(len(v)), np.zeros(len(v))
+            for factor in series[:0:-1]:
+                last, before = 2 * v * last - before + factor[which], last
+            return v * last - before + series[0][which]
+        return tail
+
+    def log_likelihood(self, p: ParetoNBD) -> float:
+        """Summed log-likelihood of all givers in the block."""
+        total = float(np.dot(self.rare["w"], log_likelihood_np(self.rare["x"], self.rare["t_x"], self.rare["T"], p))) if len(self.rare) else 0.0
+        if not len(self.w):
+            return total
+        tail, k = self._tails(p), p.r + self.counts[self.place]
+        ln_a = np.log(p.alpha + self.T)
+        grown = k * (ln_a - np.log(p.alpha + self.t_x)) + p.s * np.log1p((self.T - self.t_x) / (p.beta + self.t_x))
+        # ln(1 + s J), where s J = e^grown tail(t_x) - tail(T) and no tail exceeds 1
+        soft = grown + np.log(tail(self.t_x) + np.exp(-grown) * (1 - tail(self.T)))
+        rows = _lgamma_diff(p.r, self.counts)[self.place] + p.r * math.log(p.alpha) - k * ln_a - p.s * np.log1p(self.T / p.beta) + soft
+        return total + float(np.dot(self.w, rows))
+
+
 def _compressed(summary: DataFrame) -> DataFrame:
-    """Distinct (x, t_x, T) histories with their counts: the fit's input."""
-    return summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w"))
+    """Distinct (x, t_x, T) histories with their counts, ordered by x: the fit's input."""
+    return summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")).repartitionByRange("x", "T")
 
 
 def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray:
@@ -214,14 +272,20 @@ def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray
     m = len(points)
 
     def partial(batches):
-        import pandas as pd
-        acc = np.zeros(m)
+        acc, waiting = np.zeros(m), []
+
+        def add():
+            block = Histories(pd.concat(waiting))
+            waiting.clear()
+            return np.array([block.log_likelihood(p) for p in points])
+
         for pdf in batches:
-            if pdf.empty:
-                continue
-            w = pdf["w"].to_numpy(float)
-            for j, p in enumerate(points):
-                acc[j] += float(np.dot(w, log_likelihood_np(pdf["x"], pdf["t_x"], pdf["T"], p)))
+            if len(pdf):
+                waiting.append(pdf)
+            if sum(map(len, waiting)) >= BLOCK_ROWS:
+                acc += add()
+        if waiting:
+            acc += add()
         yield pd.DataFrame({f"l{j}": [acc[j]] for j in range(m)})
 
     schema = ", ".join(f"l{j} double" for j in range(m))

@@ -1,6 +1,7 @@
 """Pareto/NBD values against worked rows, and recovery of planted parameters."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from donorlens.operators import lifetime as L
@@ -87,3 +88,18 @@ def test_repeat_summary_counts_days_once(spark):
     r = L.repeat_summary(acts).first()
     assert (r["x"], r["avgamount"]) == (1, 20.0)
     assert r["t_x"] == pytest.approx(60 / 365) and r["T"] == pytest.approx(176 / 365)
+
+
+def test_histories_share_integrals(monkeypatch):
+    """Givers with like histories need far fewer integrals than there are histories, for the same sum."""
+    t_x, T = (a.ravel() / 365 for a in np.meshgrid(np.arange(1, 100), np.arange(100, 200)))
+    rows = pd.DataFrame({"x": 3, "t_x": t_x, "T": T, "w": np.arange(len(T)) % 5 + 1})
+    rows = pd.concat([rows, pd.DataFrame({"x": [0, 7, 5000, 5000], "t_x": [0.0, 0.5, 0.1, 0.5], "T": 0.5, "w": 1})])
+    block = L.Histories(rows)
+    integrals, direct = [], L.log_j_np
+    monkeypatch.setattr(L, "log_j_np", lambda x, *rest: integrals.append(len(x)) or direct(x, *rest))
+    block.log_likelihood(L.DEFAULT_PARAMS)
+    assert sum(integrals) < len(rows) / 40
+    for p in (L.DEFAULT_PARAMS, L.ParetoNBD(0.01, 1e-4, 5.0, 300.0), L.ParetoNBD(6.0, 4.0, 0.01, 0.5)):
+        one_by_one = np.dot(rows.w, L.log_likelihood_np(rows.x, rows.t_x, rows["T"], p))
+        assert block.log_likelihood(p) == pytest.approx(one_by_one, rel=1e-11)
