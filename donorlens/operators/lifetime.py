@@ -204,62 +204,75 @@ class RepeatFit:
 # Histories that a task evaluates together, and the curves that stand for the integrals of each count of gifts.
 BLOCK_ROWS = 200_000
 DEGREE, PANEL_WIDTH, FAR = 16, 1.5, 8.0
-_ANGLES = np.pi * (np.arange(DEGREE) + 0.5) / DEGREE
-_TO_SERIES = np.cos(np.outer(np.arange(DEGREE), _ANGLES)) * np.where(np.arange(DEGREE) == 0, 1, 2)[:, None] / DEGREE
+_NODES = np.cos(np.pi * (np.arange(DEGREE - 1) + 0.5) / (DEGREE - 1))
+_SERIES = np.polynomial.chebyshev.chebvander(_NODES, DEGREE - 1)
+_SLOPES = np.stack([np.polynomial.chebyshev.chebval(_NODES, np.polynomial.chebyshev.chebder(e)) for e in np.eye(DEGREE)], axis=1)
 
 
 class Histories:
     """Histories ``x, t_x, T`` with counts ``w``, arranged so that their likelihood needs few integrals.
 
     An integral from ``t_x`` to ``T`` is the difference of two that end at one far date.  For givers
-    with equal ``x`` these depend on the date only, and smoothly: Chebyshev series through a few
-    integrals give all others.  A rare ``x`` has its integrals computed one by one.
+    with equal ``x`` these depend on the date only, and smoothly.  They solve a linear differential
+    equation, so one integral per stretch of time gives a Chebyshev series for all others.  Each
+    series is read once per date, however many histories start or end there.
     """
 
     def __init__(self, rows: pd.DataFrame):
-        often = rows.groupby("x")["x"].transform("size") > 8 * DEGREE
-        self.rare, rows = rows[~often], rows[often]
-        self.t_x, self.T, self.w = (rows[c].to_numpy(float) for c in ("t_x", "T", "w"))
-        self.counts, self.place = np.unique(rows["x"].to_numpy(float), return_inverse=True)
-
-    def _tails(self, p: ParetoNBD):
-        """Function of a date per row: s times the integral from there to the far date, scaled to the date."""
-        c, far = min(p.alpha, p.beta), FAR * self.T.max()
-        start, width = math.log(c), math.log1p(self.T.max() / c)
+        self.w = rows["w"].to_numpy(float)
+        self.counts, place = np.unique(rows["x"].to_numpy(float), return_inverse=True)
+        at, dates = pd.factorize(np.concatenate([rows["t_x"].to_numpy(float), rows["T"].to_numpy(float)]))
+        spot, pairs = pd.factorize(np.tile(place, 2) * len(dates) + at)
+        self.date, self.place = dates[pairs % len(dates)], pairs // len(dates)
+        self.last, self.end = np.split(spot, 2)
+
+    def _tails(self, p: ParetoNBD) -> np.ndarray:
+        """Per date: s times the integral from there to the far date, scaled to the date."""
+        c, latest = min(p.alpha, p.beta), self.date.max()
+        far, start, width = FAR * latest, math.log(c), math.log1p(latest / c)
         panels = max(1, math.ceil(width / PANEL_WIDTH))
-        u = (np.arange(panels)[:, None] + (np.cos(_ANGLES) + 1) / 2).ravel() * width / panels
-        t, x = np.tile(c * np.expm1(u), len(self.counts)), np.repeat(self.counts, panels * DEGREE)
-        value = p.s * np.exp(log_j_np(x, t, np.full(len(t), far), p) - (p.r + x) * np.log((p.alpha + far) / (p.alpha + t))
-                             - p.s * np.log1p((far - t) / (p.beta + t)))
-        series = np.ascontiguousarray((value.reshape(-1, DEGREE) @ _TO_SERIES.T).T)
-
-        def tail(date: np.ndarray) -> np.ndarray:
-            at = (np.log(date + c) - start) * panels / width
-            panel = np.clip(at.astype(np.int64), 0, panels - 1)
-            v, which = 2 * (at - panel) - 1, self.place * panels + panel
-            last, before = np.zeros(len(v)), np.zeros(len(v))
-            for factor in series[:0:-1]:
-                last, before = 2 * v * last - before + factor[which], last
-            return v * last - before + series[0][which]
-        return tail
+        k = p.r + self.counts[:, None]
+        t = c * np.expm1((np.arange(panels) + 1) * width / panels)
+        x, t = np.repeat(self.counts, panels), np.tile(t, len(self.counts))
+        ends = p.s * np.exp(log_j_np(x, t, np.full(len(t), far), p) - (p.r + x) * np.log((p.alpha + far) / (p.alpha + t))
+                            - p.s * np.log1p((far - t) / (p.beta + t)))
+        # With u = ln(c + date), the scaled integral y has dy/du = pull y - flow; y is known where a panel ends.
+        t = c * np.expm1((np.arange(panels)[:, None] + (_NODES + 1) / 2).ravel() * width / panels)
+        flow = (c + t) * p.s / (p.beta + t)
+        pull = (k * (c + t) / (p.alpha + t) + flow).reshape(-1, DEGREE - 1, 1)
+        flow = np.tile(flow, len(self.counts)).reshape(-1, DEGREE - 1, 1)
+        system, known = np.ones((len(x), DEGREE, DEGREE)), np.empty((len(x), DEGREE, 1))
+        system[:, 1:] = (pull * _SERIES - _SLOPES * 2 * panels / width) / (1 + pull)
+        known[:, 0, 0], known[:, 1:] = ends, flow / (1 + pull)
+        series = np.ascontiguousarray(np.linalg.solve(system, known)[:, :, 0].T)
+
+        at = (np.log(self.date + c) - start) * panels / width
+        panel = np.clip(at.astype(np.int64), 0, panels - 1)
+        v, which = 2 * (at - panel) - 1, self.place * panels + panel
+        last, before = np.zeros(len(v)), np.zeros(len(v))
+        for factor in series[:0:-1]:
+            last, before = 2 * v * last - before + factor[which], last
+        return v * last - before + series[0][which]
 
     def log_likelihood(self, p: ParetoNBD) -> float:
         """Summed log-likelihood of all givers in the block."""
-        total = float(np.dot(self.rare["w"], log_likelihood_np(self.rare["x"], self.rare["t_x"], self.rare["T"], p))) if len(self.rare) else 0.0
-        if not len(self.w):
-            return total
-        tail, k = self._tails(p), p.r + self.counts[self.place]
-        ln_a = np.log(p.alpha + self.T)
-        grown = k * (ln_a - np.log(p.alpha + self.t_x)) + p.s * np.log1p((self.T - self.t_x) / (p.beta + self.t_x))
-        # ln(1 + s J), where s J = e^grown tail(t_x) - tail(T) and no tail exceeds 1
-        soft = grown + np.log(tail(self.t_x) + np.exp(-grown) * (1 - tail(self.T)))
-        rows = _lgamma_diff(p.r, self.counts)[self.place] + p.r * math.log(p.alpha) - k * ln_a - p.s * np.log1p(self.T / p.beta) + soft
-        return total + float(np.dot(self.w, rows))
+        if self.date.max() == 0:  # nobody's history has begun
+            return 0.0
+        tail, x = self._tails(p), self.counts[self.place]
+        grown = (p.r + x) * np.log(p.alpha + self.date) + p.s * np.log1p(self.date / p.beta)
+        fixed = (_lgamma_diff(p.r, self.counts) + p.r * math.log(p.alpha))[self.place] - grown
+        # ln(1 + s J) = grown(T) - grown(t_x) + ln(tail(t_x) + e^(grown(t_x) - grown(T)) (1 - tail(T)))
+        rows = fixed[self.last] + np.log(tail[self.last] + np.exp(grown[self.last] - grown[self.end]) * (1 - tail)[self.end])
+        return float(np.dot(self.w, rows))
 
 
 def _compressed(summary: DataFrame) -> DataFrame:
-    """Distinct (x, t_x, T) histories with their counts, ordered by x: the fit's input."""
-    return summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")).repartitionByRange("x", "T")
+    """Distinct (x, t_x, T) histories with their counts, ordered by x: the fit's input.
+
+    Every step of the fit visits all partitions, so there are only a few for each core.
+    """
+    parts = 2 * summary.sparkSession.sparkContext.defaultParallelism
+    return summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")).repartitionByRange(parts, "x", "T")
 
 
 def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray:

@@ -103,3 +103,26 @@ def test_histories_share_integrals(monkeypatch):
     for p in (L.DEFAULT_PARAMS, L.ParetoNBD(0.01, 1e-4, 5.0, 300.0), L.ParetoNBD(6.0, 4.0, 0.01, 0.5)):
         one_by_one = np.dot(rows.w, L.log_likelihood_np(rows.x, rows.t_x, rows["T"], p))
         assert block.log_likelihood(p) == pytest.approx(one_by_one, rel=1e-11)
+
+
+def test_rare_counts_share_integrals_too(monkeypatch):
+    """Many different numbers of gifts with a few givers each need a few integrals per number, not per giver."""
+    x, last = (a.ravel() for a in np.meshgrid(np.arange(1, 61), np.arange(50, 150)))
+    rows = pd.DataFrame({"x": x, "t_x": last / 365, "T": (last + x) / 365, "w": 1})
+    block = L.Histories(rows)
+    integrals, direct = [], L.log_j_np
+    monkeypatch.setattr(L, "log_j_np", lambda x, *rest: integrals.append(len(x)) or direct(x, *rest))
+    got = block.log_likelihood(L.DEFAULT_PARAMS)
+    assert sum(integrals) < len(rows) / 20
+    assert got == pytest.approx(L.log_likelihood_np(rows.x, rows.t_x, rows["T"], L.DEFAULT_PARAMS).sum(), rel=1e-11)
+
+
+def test_fit_visits_few_partitions(spark):
+    """Each step of the fit visits every partition, so their number follows the cores, not the shuffle setting."""
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * cores))
+    try:
+        rows = spark.range(5000).selectExpr("id % 50 as x", "id / 1000 as t_x", "id / 1000 + 1 as T")
+        assert L._compressed(rows).rdd.getNumPartitions() <= 2 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
