@@ -266,13 +266,30 @@ class Histories:
         return float(np.dot(self.w, rows))
 
 
+# Above this many distinct histories, the search first runs on histories grouped by stretches of this many years.
+MANY_HISTORIES, STRETCH = 50_000, 0.25
+
+
+def _for_steps(histories: DataFrame) -> DataFrame:
+    """Histories ordered by x; every step of the fit visits all partitions, so there are only a few for each core."""
+    return histories.repartitionByRange(2 * histories.sparkSession.sparkContext.defaultParallelism, "x", "T")
+
+
 def _compressed(summary: DataFrame) -> DataFrame:
-    """Distinct (x, t_x, T) histories with their counts, ordered by x: the fit's input.
+    """Distinct (x, t_x, T) histories with their counts: the fit's input."""
+    return _for_steps(summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")))
+
 
-    Every step of the fit visits all partitions, so there are only a few for each core.
+def _grouped(hist: DataFrame) -> DataFrame:
+    """Histories with equal x whose last gift and length fall in the same stretches, as one with their mean dates.
+
+    The calendar bounds their number, and every history counts.
     """
-    parts = 2 * summary.sparkSession.sparkContext.defaultParallelism
-    return summary.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")).repartitionByRange(parts, "x", "T")
+    def mean(c):
+        return (F.sum(F.col(c) * F.col("w")) / F.sum("w")).alias(c)
+
+    return _for_steps(hist.groupBy("x", F.floor(F.col("t_x") / STRETCH).alias("a"), F.floor(F.col("T") / STRETCH).alias("b"))
+                      .agg(mean("t_x"), mean("T"), F.sum("w").alias("w")).drop("a", "b"))
 
 
 def total_log_likelihood(hist: DataFrame, points: list[ParetoNBD]) -> np.ndarray:
@@ -321,75 +338,101 @@ def _coords(p: ParetoNBD) -> np.ndarray:
     return np.log([p.r, p.alpha, p.s / p.beta, p.beta])
 
 
+@dataclass
+class _Search:
+    """Where a search stands: coordinates, mean negative log-likelihood there and the inverse of its curvature."""
+
+    theta: np.ndarray
+    value: float
+    inverse: np.ndarray
+    converged: bool
+    iterations: int
+
+
+def _search(hist: DataFrame, donors: int, theta: np.ndarray, inverse: np.ndarray, max_iter: int, grad_tol: float, bound: float) -> _Search:
+    """BFGS from ``theta``; each iteration is normally one Spark job.
+
+    It evaluates the line-search candidates together with the central-difference stencil
+    around the full step, so the gradient at an accepted full step comes for free.
+    """
+    scale = max(donors, 1)
+    h = 1e-5
+    eye = np.eye(4)
+    steps = np.array([1.0, 0.4, 0.1, 0.01])
+
+    def stencil(th):
+        return [th + h * e for e in eye] + [th - h * e for e in eye]
+
+    def evaluate(thetas):
+        return -total_log_likelihood(hist, [_params(t) for t in thetas]) / scale
+
+    def grad_from(vals):
+        return (vals[0:4] - vals[4:8]) / (2 * h)
+
+    H = inverse
+    v = evaluate([theta] + stencil(theta))
+    f, g = v[0], grad_from(v[1:])
+    converged, it = False, 0
+    for it in range(1, max_iter + 1):
+        if np.max(np.abs(g)) < grad_tol:
+            converged = True
+            break
+        d = -H @ g
+        if d @ g >= 0:
+            H, d = np.eye(4), -g
+        cand = [np.clip(theta + a * d, -bound, bound) for a in steps]
+        v = evaluate(cand + stencil(cand[0]))
+        vals = v[:len(steps)]
+        ok = [i for i, x in enumerate(vals) if np.isfinite(x) and x <= f + 1e-4 * steps[i] * (d @ g)]
+        if not ok:
+            if np.array_equal(H, np.eye(4)):
+                break
+            H = np.eye(4)
+            continue
+        new = cand[ok[0]]
+        if ok[0] == 0:
+            f_new, g_new = vals[0], grad_from(v[len(steps):])
+        else:
+            w = evaluate([new] + stencil(new))
+            f_new, g_new = w[0], grad_from(w[1:])
+        sk, yk = new - theta, g_new - g
+        if sk @ yk > 1e-12:
+            rho = 1.0 / (sk @ yk)
+            V = np.eye(4) - rho * np.outer(sk, yk)
+            H = V @ H @ V.T + rho * np.outer(sk, sk)
+        settled = abs(f - f_new) <= 1e-15 * max(1.0, abs(f)) and np.max(np.abs(g_new)) < 1e-5
+        theta, f, g = new, f_new, g_new
+        if settled:
+            converged = True
+            break
+    return _Search(theta, f, H, converged, it)
+
+
 def fit_repeat_model(summary: DataFrame, start: ParetoNBD = ParetoNBD(1.0, 1.0, 1.0, 1.0),
                      max_iter: int = 200, grad_tol: float = 1e-7, bound: float = 12.0) -> RepeatFit:
     """Maximise the Pareto/NBD likelihood over all givers (BFGS on log-parameters).
 
     The histories are compressed to distinct ``(x, t_x, T)`` with counts and
-    cached.  Each iteration is normally one Spark job: it evaluates the
-    line-search candidates together with the central-difference stencil
-    around the full step, so the gradient at an accepted full step comes
-    for free.  The driver holds four parameters and a 4x4 matrix.
-    ``converged`` is true when the gradient test is met before ``max_iter``
+    cached.  Where there are many, a first search runs on grouped histories, whose
+    number the calendar bounds; the search over all of them starts from its result and
+    curvature, and needs a few passes only.  The driver holds four parameters and a 4x4
+    matrix.  ``converged`` is true when the gradient test is met before ``max_iter``
     and away from the bounds (``|ln param| < bound``).  The search runs over
     ln r, ln alpha, ln(s / beta) and ln beta.
     """
     hist = _compressed(summary).persist()
     try:
-        donors = int(hist.agg(F.sum("w")).first()[0] or 0)
-        scale = max(donors, 1)
-        h = 1e-5
-        eye = np.eye(4)
-        steps = np.array([1.0, 0.4, 0.1, 0.01])
-
-        def stencil(th):
-            return [th + h * e for e in eye] + [th - h * e for e in eye]
-
-        def evaluate(thetas):
-            return -total_log_likelihood(hist, [_params(t) for t in thetas]) / scale
-
-        def grad_from(vals):
-            return (vals[0:4] - vals[4:8]) / (2 * h)
-
-        theta = _coords(start)
-        v = evaluate([theta] + stencil(theta))
-        f, g = v[0], grad_from(v[1:])
-        H = np.eye(4)
-        converged, it = False, 0
-        for it in range(1, max_iter + 1):
-            if np.max(np.abs(g)) < grad_tol:
-                converged = True
-                break
-            d = -H @ g
-            if d @ g >= 0:
-                H, d = np.eye(4), -g
-            cand = [np.clip(theta + a * d, -bound, bound) for a in steps]
-            v = evaluate(cand + stencil(cand[0]))
-            vals = v[:len(steps)]
-            ok = [i for i, x in enumerate(vals) if np.isfinite(x) and x <= f + 1e-4 * steps[i] * (d @ g)]
-            if not ok:
-                if np.array_equal(H, np.eye(4)):
-                    break
-                H = np.eye(4)
-                continue
-            new = cand[ok[0]]
-            if ok[0] == 0:
-                f_new, g_new = vals[0], grad_from(v[len(steps):])
-            else:
-                w = evaluate([new] + stencil(new))
-                f_new, g_new = w[0], grad_from(w[1:])
-            sk, yk = new - theta, g_new - g
-            if sk @ yk > 1e-12:
-                rho = 1.0 / (sk @ yk)
-                V = np.eye(4) - rho * np.outer(sk, yk)
-                H = V @ H @ V.T + rho * np.outer(sk, sk)
-            if abs(f - f_new) <= 1e-15 * max(1.0, abs(f)) and np.max(np.abs(g_new)) < 1e-5:
-                theta, f, g = new, f_new, g_new
-                converged = True
-                break
-            theta, f, g = new, f_new, g_new
-        at_bound = bool(np.any(np.abs(theta) >= bound - 1e-9)
-                        or abs(math.log(_params(theta).s)) >= bound - 1e-9)
-        return RepeatFit(_params(theta), float(-f * scale), donors, converged and not at_bound, it)
+        size = hist.agg(F.sum("w").alias("donors"), F.count("*").alias("histories")).first()
+        donors, theta, inverse = int(size.donors or 0), _coords(start), np.eye(4)
+        if size.histories > MANY_HISTORIES:
+            grouped = _grouped(hist).persist()
+            first = _search(grouped, donors, theta, inverse, max_iter, grad_tol, bound)
+            grouped.unpersist()
+            if first.converged:
+                theta, inverse = first.theta, first.inverse
+        found = _search(hist, donors, theta, inverse, max_iter, grad_tol, bound)
+        params = _params(found.theta)
+        at_bound = bool(np.any(np.abs(found.theta) >= bound - 1e-9) or abs(math.log(params.s)) >= bound - 1e-9)
+        return RepeatFit(params, float(-found.value * max(donors, 1)), donors, found.converged and not at_bound, found.iterations)
     finally:
         hist.unpersist()

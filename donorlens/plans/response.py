@@ -88,8 +88,12 @@ def first_solicitations(actions: DataFrame) -> DataFrame:
 
 
 def timeline(gifts: DataFrame, asked: DataFrame) -> DataFrame:
-    """Gift days and solicitations (``mailed`` = 1) of every person as rows with a ``day``."""
-    days = gifts.groupBy("contact_id", F.col("act_date").alias("day")).agg(
+    """Gift days and solicitations (``mailed`` = 1) of every person as rows with a ``day``.
+
+    Gifts that carry a campaign have one row per day and campaign.
+    """
+    keys = [c for c in ("contact_id", "campaign_id") if c in gifts.columns]
+    days = gifts.groupBy(*keys, F.col("act_date").alias("day")).agg(
         F.count("amount").alias("n"), F.sum("amount").alias("total"), F.max("amount").alias("most"))
     return days.withColumn("gift_day", F.col("day")).unionByName(asked.withColumn("mailed", F.lit(1)), allowMissingColumns=True)
 
@@ -132,10 +136,17 @@ def solicitation_history(spark: SparkSession, source: str, output: str | None =
     """
     t = load_tables(spark, source, ["acts", "actions"])
     gifts = G.distinct_gifts(t.acts, ["contact_id", "amount", "act_date", "campaign_id"])
-    known = (timeline(gifts, first_solicitations(t.actions))
-             .select("contact_id", "campaign_id", F.col("day").alias("sent"), *known_before(), "mailed")
-             .where("mailed = 1").drop("mailed"))
-    return spark.read.parquet(publish(with_answers(known, gifts), output or job_root(spark, "solicitation_history")))
+    known = timeline(gifts, first_solicitations(t.actions)).select(
+        "contact_id", "campaign_id", "day", "gift_day", "total", "mailed", *known_before())
+    # A person's rows are together by now, so gifts meet the mailing they answer without another shuffle.
+    since = (Window.partitionBy("contact_id", "campaign_id").orderBy(F.desc_nulls_first(F.unix_date("day")))
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    given = F.when(F.col("gift_day").isNotNull(), F.col("total"))
+    answered = known.select("*", (F.count("gift_day").over(since) > 0).cast("int").alias("donation"), F.sum(given).over(since).alias("amount"))
+    history = answered.where("mailed = 1").select(
+        "contact_id", "campaign_id", F.col("day").alias("sent"), "recency", "frequency", "avgamount", "maxamount",
+        "solicitations_12m", "donation", "amount")
+    return spark.read.parquet(publish(history, output or job_root(spark, "solicitation_history")))
 
 
 SOLICITATION_HISTORY_SQL = """

@@ -126,3 +126,16 @@ def test_fit_visits_few_partitions(spark):
         assert L._compressed(rows).rdd.getNumPartitions() <= 2 * cores
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_many_histories_need_few_passes(spark, monkeypatch):
+    """With many histories most steps run on grouped ones, for the same parameters."""
+    df = spark.createDataFrame(_simulate(4000, L.DEFAULT_PARAMS, 6.0), "contact_id long, x long, t_x double, T double").repartition(4)
+    plain = L.fit_repeat_model(df)
+    sizes, total = [], L.total_log_likelihood
+    monkeypatch.setattr(L, "total_log_likelihood", lambda hist, points: sizes.append(hist.count()) or total(hist, points))
+    monkeypatch.setattr(L, "MANY_HISTORIES", 100)
+    fit = L.fit_repeat_model(df)
+    assert fit.converged and fit.log_likelihood == pytest.approx(plain.log_likelihood, rel=1e-12)
+    assert fit.params.r == pytest.approx(plain.params.r, rel=1e-4)
+    assert sizes.count(max(sizes)) < len(sizes) / 2 and min(sizes) < max(sizes) / 4
