@@ -263,18 +263,19 @@ def long_term_backtest(spark: SparkSession, source: str, as_of="2008-06-26", yea
     acts = load_tables(spark, source, ["acts"]).acts
     summary = L.repeat_summary(acts, as_of).persist()
     params = L.fit_repeat_model(summary).params
-    since_last = F.round((F.col("T") - F.col("t_x")) * L.DAYS_PER_YEAR)
-    forecast = L.with_expectations(summary, params, years).select(
-        "contact_id", F.floor(since_last / 365).cast("int").alias("idle_years"), "avgamount",
-        F.posexplode(L.yearly_frequencies(F.col("expected"), years)).alias("i", "freq")).withColumn("year", F.col("i") + 1)
+    idle = F.floor(F.round((F.col("T") - F.col("t_x")) * L.DAYS_PER_YEAR) / 365).cast("int").alias("idle_years")
+    # Forecasts are summed per year without a row per giver and year; what came meets one row per giver.
+    freq = L.yearly_frequencies(F.col("expected"), years).alias("freq")
+    forecast = L.with_expectations(summary, params, years).select(idle, "avgamount", freq).groupBy("idle_years").agg(
+        F.count("*").alias("givers"), F.array(*(F.struct(
+            F.lit(i + 1).alias("year"), F.sum(F.col("freq")[i]).alias("expected_gifts"),
+            F.coalesce(F.sum(F.col("avgamount") * F.col("freq")[i]), F.lit(0.0)).alias("expected_amount")) for i in range(years))).alias("f"))
     later = F.datediff("act_date", as_date(as_of))
-    came = (G.distinct_gifts(acts.where(later.between(0, 365 * years - 1)), ["contact_id", "act_date", "amount"])
-            .groupBy("contact_id", "act_date").agg(F.sum("amount").alias("amount"))
-            .groupBy("contact_id", F.floor(later / 365 + 1).cast("int").alias("year"))
-            .agg(F.count("*").alias("days"), F.sum("amount").alias("amount")))
-    valued = F.col("avgamount").isNotNull()
-    return (forecast.join(came, ["contact_id", "year"], "left").groupBy("idle_years", "year").agg(
-        F.count("*").alias("givers"), F.sum("freq").alias("expected_gifts"),
-        F.coalesce(F.sum("days"), F.lit(0)).alias("actual_gifts"),
-        F.coalesce(F.sum(F.col("avgamount") * F.col("freq")), F.lit(0.0)).alias("expected_amount"),
-        F.coalesce(F.sum(F.when(valued, F.col("amount"))), F.lit(0.0)).alias("actual_amount")))
+    days = (G.distinct_gifts(acts.where(later.between(0, 365 * years - 1)), ["contact_id", "act_date", "amount"])
+            .groupBy("contact_id", "act_date").agg(F.sum("amount").alias("amount")))
+    givers = summary.select("contact_id", idle, F.col("avgamount").isNotNull().alias("valued"))
+    came = (days.join(givers, "contact_id").groupBy("idle_years", F.floor(later / 365 + 1).cast("int").alias("year"))
+            .agg(F.count("*").alias("days"), F.sum(F.when(F.col("valued"), F.col("amount"))).alias("amount")))
+    return (forecast.select("idle_years", "givers", F.inline("f")).join(came, ["idle_years", "year"], "left").select(
+        "idle_years", "year", "givers", "expected_gifts", F.coalesce("days", F.lit(0)).alias("actual_gifts"),
+        "expected_amount", F.coalesce("amount", F.lit(0.0)).alias("actual_amount")))
