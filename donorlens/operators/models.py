@@ -15,12 +15,13 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import log_positive
@@ -137,6 +138,55 @@ def score_propensity(prop: Propensity, df: DataFrame, complete: str = "complete"
     return scored.select(*df.columns, F.when(F.col(complete), prob).alias(out))
 
 
+def short_logit(train: DataFrame, columns: list[str], label: str, max_iter: int = 60, tol: float = 1e-10) -> Column:
+    """P(label = 1) by unpenalised maximum likelihood, as an expression over a few numeric ``columns``.
+
+    Every Newton step is one plain aggregate over ``train``: the likelihood, its slopes and its
+    curvature.  With k columns these are k squared sums, so this suits few columns and very many
+    rows.  A step that lowers the likelihood is halved.  Where all rows agree it is their share.
+    """
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]
+    y = F.col(label).cast("double")
+    rows = train.where(y.isNotNull())
+    stats = rows.agg(F.count("*").alias("n"), F.avg(y).alias("share"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)],
+                     *[F.stddev_pop(v).alias(f"s{i}") for i, v in enumerate(values)]).first()
+    if stats.share is None or stats.share in (0, 1):
+        return F.lit(stats.share).cast("double")
+    x = [F.lit(1.0)] + [(v - stats[f"m{i}"]) / stats[f"s{i}"] for i, v in enumerate(values) if stats[f"s{i}"] > 0]
+    named = rows.select(y.alias("y"), *[v.alias(f"x{i}") for i, v in enumerate(x)])
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+
+    def score(b, terms):
+        return reduce(add, [F.lit(float(w)) * t for w, t in zip(b, terms)])
+
+    def state(b):
+        z, p = F.col("z"), F.col("p")
+        terms = [F.col(f"x{i}") for i in range(len(x))]
+        scored = named.withColumn("z", score(b, terms)).withColumn("p", 1 / (1 + F.exp(-z)))
+        found = scored.agg(F.sum(F.col("y") * z - F.greatest(z, F.lit(0.0)) - F.log1p(F.exp(-F.abs(z)))),
+                           *[F.sum((F.col("y") - p) * t) for t in terms],
+                           *[F.sum(p * (1 - p) * terms[i] * terms[j]) for i, j in pairs]).first()
+        curvature = np.zeros((len(x), len(x)))
+        for (i, j), value in zip(pairs, found[len(x) + 1:]):
+            curvature[i, j] = curvature[j, i] = value / stats.n
+        return found[0] / stats.n, np.linalg.lstsq(curvature, np.array(found[1:len(x) + 1]) / stats.n, rcond=1e-13)[0]
+
+    b = np.zeros(len(x))
+    b[0] = math.log(stats.share / (1 - stats.share))
+    likelihood, step = state(b)
+    for _ in range(max_iter):
+        if np.max(np.abs(step)) < tol:
+            break
+        new, following = state(b + step)
+        if new < likelihood - 1e-12 * abs(likelihood):
+            step = step / 2
+            continue
+        b, likelihood, step = b + step, new, following
+    else:
+        log.warning("logit of %s: coefficients still moved after %d steps", label, max_iter)
+    return 1 / (1 + F.exp(-score(b, x)))
+
+
 def out_of_fold_scores(train: DataFrame, columns: list[str], k: int = 5,
                        label: str = "donation", groups=None, **fit_args) -> DataFrame:
     """Each training row scored by the fit that left its fold out.

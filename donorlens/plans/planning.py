@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +27,7 @@ INCOME_STEP = math.log(1.01)
 
 def with_probability(rows: DataFrame, train: DataFrame, columns: list[str], label: str) -> DataFrame:
     """Add ``prob`` = P(label = 1) by logistic regression; the plain share where all training rows agree."""
-    stats = train.agg(F.avg(label).alias("share")).first()
-    if stats.share is None or stats.share in (0, 1):
-        return rows.withColumn("prob", F.lit(stats.share).cast("double"))
-    model = M.fit_propensity(train, columns, label)
-    return M.score_propensity(model, rows.withColumn("complete", F.lit(True))).drop("complete")
+    return rows.withColumn("prob", M.short_logit(train, columns, label))
 
 
 def auc_by_campaign(scored: DataFrame) -> DataFrame:
@@ -68,32 +67,66 @@ def campaign_forecast_backtest(spark: SparkSession, source: str, as_of=G.AS_OF,
     return totals.join(auc_by_campaign(scored), "campaign_id", "left")
 
 
+def chances_of(people: pa.ListArray, since: np.ndarray, launches: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    """One row per person and launch after the day ``since``, with what was known by then.
+
+    Each person is a list of gift days (``n`` gifts of ``total``) and mailings (without ``n``, but with the
+    ``code`` of their campaign, if it is one of ``codes``).  What has no date came before everything else.
+    """
+    span, zero = 1 << 23, 1 << 20  # more days than any calendar has, so that one number orders people and days
+    events = people.flatten()
+    owner = np.repeat(np.arange(len(people)), np.diff(people.offsets.to_numpy()))
+    day, n, total, code = (events.field(c).to_numpy(zero_copy_only=False).astype(float) for c in ("day", "n", "total", "code"))
+    key, mailing = owner * span + np.nan_to_num(day + zero).astype(np.int64), np.isnan(n)
+    order = np.argsort(key[~mailing], kind="stable")
+    gifts, mailings = key[~mailing][order], np.sort(key[mailing])
+    count, amount = (np.concatenate([[0.0], np.cumsum(np.nan_to_num(v[~mailing][order]))]) for v in (n, total))
+    mailed = np.zeros((len(people), len(launches)), np.int32)
+    known = mailing & ~np.isnan(code)
+    mailed[owner[known], code[known].astype(int)] = 1
+    start = np.arange(len(people)) * span
+    who, which = np.nonzero(launches[None, :] > since[:, None])
+    at = start[who] + zero + launches[which]
+    before, first = np.searchsorted(gifts, at), np.searchsorted(gifts, start)[who]
+    frequency = count[before] - count[first]
+    return pa.RecordBatch.from_pydict({
+        "recency": (at - gifts[before - 1]) / 365, "frequency": frequency.astype(np.int64),
+        "avgamount": np.where(frequency > 0, amount[before] - amount[first], 0.0) / np.maximum(frequency, 1),
+        "solicitations_12m": np.searchsorted(mailings, at) - np.searchsorted(mailings, at - 365),
+        "mailed": mailed[who, codes[which]], "income": amount[np.searchsorted(gifts, at + R.ANSWER_DAYS, "right")] - amount[before]})
+
+
 def mailing_chances(spark: SparkSession, source: str, as_of=G.AS_OF, years: int = 5) -> DataFrame:
     """Every campaign of the last ``years`` with everyone who could have been mailed for it.
 
     These are the people who had given and been mailed before its launch.  Each row has what
     was known at launch, whether the person was ``mailed`` and the ``income`` of the
     ``ANSWER_DAYS`` from then on.  The calendar has about twelve campaigns a year, so a person
-    has a bounded number of rows.
+    has a bounded number of rows.  They are made where the person's gift days and mailings are,
+    and are never shuffled.
     """
     t = load_tables(spark, source, ["acts", "actions", "campaigns"])
     gifts = G.distinct_gifts(t.acts, ["contact_id", "amount", "act_date"])
-    asked = R.first_solicitations(t.actions)
-    launches = t.campaigns.where((F.col("launch_date") >= F.add_months(as_date(as_of), -12 * years))
-                                 & (F.col("launch_date") < F.date_sub(as_date(as_of), R.ANSWER_DAYS)))
-    calendar = launches.agg(F.collect_list(F.struct("campaign_id", F.col("launch_date").alias("day"))).alias("calendar")).first().calendar
-    events = R.timeline(gifts, asked)
-    launched = F.array(*(F.struct(F.lit(c.campaign_id), F.lit(c.day)) for c in calendar)).cast(
-        "array<struct<campaign_id: string, day: date>>")
-    since = (events.groupBy("contact_id").agg(F.min("gift_day").alias("gave"), F.min(F.when(F.col("mailed") == 1, F.col("day"))).alias("asked"))
-             .where("gave is not null and asked is not null"))
-    chances = since.select("contact_id", F.explode(F.filter(
-        launched, lambda c: c["day"] > F.greatest("gave", "asked"))).alias("c")).select("contact_id", "c.*", F.lit(True).alias("chance"))
-    answered = F.coalesce(F.sum("total").over(R.by_day().rangeBetween(0, R.ANSWER_DAYS)), F.lit(0.0))
-    known = (events.unionByName(chances, allowMissingColumns=True)
-             .select("contact_id", "campaign_id", "chance", *R.known_before(), answered.alias("income")).where("chance").drop("chance"))
-    mailed = asked.select("contact_id", "campaign_id", F.lit(1).alias("mailed"))
-    return known.join(mailed, ["contact_id", "campaign_id"], "left").fillna(0, ["mailed"])
+    calendar = t.campaigns.where((F.col("launch_date") >= F.add_months(as_date(as_of), -12 * years))
+                                 & (F.col("launch_date") < F.date_sub(as_date(as_of), R.ANSWER_DAYS))).select(
+        "campaign_id", F.unix_date("launch_date").alias("day")).collect()
+    launches = np.array([c.day for c in calendar], np.int64)
+    names = list(dict.fromkeys(c.campaign_id for c in calendar))
+    codes = np.array([names.index(c.campaign_id) for c in calendar], np.int64)
+    code = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("campaign_id")) - 1
+    event = F.struct(F.unix_date("day").alias("day"), F.when(F.col("mailed").isNull(), F.col("n")).alias("n"), "total",
+                     F.when(code >= 0, code).alias("code"))
+    people = (R.timeline(gifts, R.first_solicitations(t.actions)).groupBy("contact_id")
+              .agg(F.collect_list(event).alias("events"), F.min("gift_day").alias("gave"),
+                   F.min(F.when(F.col("mailed") == 1, F.col("day"))).alias("asked"))
+              .where("gave is not null and asked is not null").select("events", F.unix_date(F.greatest("gave", "asked")).alias("since")))
+
+    def chances(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield chances_of(batch.column(0), batch.column(1).to_numpy(), launches, codes)
+
+    return people.mapInArrow(chances, "recency double, frequency long, avgamount double, solicitations_12m long, mailed int, income double")
 
 
 def solicitation_effect(spark: SparkSession, source: str, as_of=G.AS_OF) -> DataFrame:
@@ -102,7 +135,7 @@ def solicitation_effect(spark: SparkSession, source: str, as_of=G.AS_OF) -> Data
     People mailed for a campaign are compared with people who were not, each weighted by the
     inverse of how likely that was for someone with the same history.
     """
-    chances = mailing_chances(spark, source, as_of).checkpoint()
+    chances = mailing_chances(spark, source, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     scored = with_probability(chances, chances, ["recency", "frequency", "avgamount", "solicitations_12m"], "mailed")
     mailed = F.col("mailed") == 1
     weight = F.when(mailed, 1 / F.col("prob")).otherwise(F.try_divide(F.lit(1.0), 1 - F.col("prob")))

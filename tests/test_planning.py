@@ -99,3 +99,10 @@ def test_annual_plan_stays_within_last_years_mail(spark, sf01, tmp_path):
         where campaign_id is not null group by all) where d >= '2017-06-26' and d < '2018-06-26'""").fetchone()[0]
     assert 0 < sum(r.solicitations for r in got) <= last_year
     assert all(r.score > 2 and r.contact_id != 100 for r in got)
+
+
+def test_chances_are_made_without_shuffling_them(spark, sf001):
+    """Mailings that might have been sent far outnumber gifts, so they stay where their person's history is."""
+    plan = P.mailing_chances(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    made = next(i for i, line in enumerate(plan.splitlines()) if "MapInArrow" in line)
+    assert not any(word in line for line in plan.splitlines()[:made] for word in ("Join", "Window", "Aggregate"))
